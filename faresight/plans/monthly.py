@@ -51,29 +51,3 @@ GROUP BY year(tpep_dropoff_datetime), month(tpep_dropoff_datetime)
 
 def monthly_tip_report_sql(spark: SparkSession, tip_input: DataFrame) -> DataFrame:
     return spark.sql(MONTHLY_TIP_REPORT_SPARK_SQL, tip_input=tip_input)
-
-
-# DuckDB statement of the unformatted monthly ratios over the raw monthly
-# files registered as views; used as an independent check of the Spark plan.
-MONTHLY_TIP_RATIO_DUCKDB = """
-WITH trips AS (
-  SELECT tpep_dropoff_datetime, payment_type, tip_amount, tolls_amount, total_amount FROM yellow_2021_12
-  UNION ALL SELECT tpep_dropoff_datetime, payment_type, tip_amount, tolls_amount, total_amount FROM yellow_2022_01
-  UNION ALL SELECT tpep_dropoff_datetime, payment_type, tip_amount, tolls_amount, total_amount FROM yellow_2022_02
-), input AS (
-  SELECT *, total_amount - tolls_amount AS d FROM trips
-  WHERE tpep_dropoff_datetime >= TIMESTAMP '2021-12-01' AND tpep_dropoff_datetime < TIMESTAMP '2022-03-01'
-    AND payment_type = 1 AND tip_amount IS NOT NULL AND tolls_amount IS NOT NULL AND total_amount IS NOT NULL
-)
-SELECT CAST(year(tpep_dropoff_datetime) AS INTEGER) AS year,
-       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS month,
-       count(*) AS trips,
-       avg(CASE WHEN d <> 0 THEN tip_amount / d
-                WHEN tip_amount = 0 THEN 0.0
-                WHEN tip_amount > 0 THEN 'Infinity'::DOUBLE
-                ELSE '-Infinity'::DOUBLE END) AS avg_ratio_core,
-       avg(CASE WHEN d <> 0 THEN tip_amount / d END) AS avg_ratio_sql,
-       count(*) FILTER (WHERE d = 0) AS zero_divisor_trips
-FROM input
-GROUP BY 1, 2
-"""
