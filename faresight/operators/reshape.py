@@ -8,14 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.config import ZONE_COUNT
-from faresight.functions.text import pack_distribution
+from faresight.functions.text import decimal_pattern, pack_distribution
 
 
-def dense_shares(shares_map: Column | str, n: int = ZONE_COUNT) -> Column:
-    """``array<double>`` of n slots, slot i-1 holding zone i's share, 0 if absent."""
-    m = F.col(shares_map) if isinstance(shares_map, str) else shares_map
-    return F.transform(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")),
-                       lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
+def zone_count_columns(zone_rows: DataFrame, key: str = "hour", zone: str = "PULocationID",
+                       n: int = ZONE_COUNT, prefix: str = "zone_") -> DataFrame:
+    """``(key, zone_1 .. zone_n)``: per key, the rows of each zone id 1..n
+    (0 if none), one column per zone.
+
+    ``pivot`` with the explicit values 1..n is planned as a partial
+    (key, zone) count followed by ``PivotFirst``, which writes each count
+    straight into its zone's slot; nothing searches per slot.  The wide
+    projections are given as SQL text, parsed in one call."""
+    wide = zone_rows.groupBy(key).pivot(zone, list(range(1, n + 1))).count()
+    return wide.selectExpr(f"`{key}`", *[f"coalesce(`{i}`, 0L) AS {prefix}{i}" for i in range(1, n + 1)])
+
+
+def with_slot_total(wide: DataFrame, n: int = ZONE_COUNT, prefix: str = "zone_",
+                    total: str = "total") -> DataFrame:
+    """Add the sum of the n slot columns as its own column, computed once per row."""
+    return wide.selectExpr("*", " + ".join(f"{prefix}{i}" for i in range(1, n + 1)) + f" AS {total}")
+
+
+def slot_share_sql(total: str, n: int = ZONE_COUNT, prefix: str = "zone_") -> list[str]:
+    """SQL text of each slot column over ``total``, in slot order."""
+    return [f"{prefix}{i} / {total}" for i in range(1, n + 1)]
+
+
+def formatted_sql(value_sql: str, digits: int) -> str:
+    """SQL text of ``format_decimal`` (at most ``digits`` decimals, half-even)."""
+    return f"format_number({value_sql}, '{decimal_pattern(digits)}')"
 
 
 def packed_shares(dense: Column | str, digits: int) -> Column:

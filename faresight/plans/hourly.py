@@ -1,15 +1,18 @@
 """Hourly activity report: per pickup hour, tip mean and deviation, the most
 common payment type and every pickup zone's share of the hour's trips.
 
-The plan has two branches over the staged input, both keyed by hour:
+The plan has two branches over the input, both ending keyed by hour:
 
 * one aggregate per hour: trips, mean tip, deviation and ``mode`` of the
   payment type;
-* trips per (hour, zone), then one bounded aggregate per hour that turns the
-  zone counts into a ``map<zone, share>``.
-
-Both branches end hash-partitioned by hour, so joining them needs no further
-shuffle.  The 265 share columns are spread in a single projection at the end.
+* a ``pivot`` of the trips per (hour, zone) onto the 265 zone ids, i.e. a
+  partial (hour, zone) count and a ``PivotFirst`` aggregate that places each
+  count in its zone's slot.
+
+Both branches aggregate before they shuffle, so a hot zone costs one buffer
+per task.  Their outputs hold one row per hour; the join adds no shuffle of
+trips.  Each share is the zone's count over the hour's trips, formatted in
+one final projection.
 """
 
 from __future__ import annotations
@@ -19,9 +22,8 @@ from pyspark.sql import functions as F
 
 from faresight.config import SHARE_DIGITS, ZONE_COUNT, Profile
 from faresight.functions.keys import hour_label, hour_label_sql
-from faresight.functions.text import decimal_pattern
-from faresight.operators.aggregates import hour_zone_counts, hourly_summary, share_maps
-from faresight.operators.reshape import dense_shares, packed_shares, share_columns
+from faresight.operators.aggregates import hour_zone_counts, hourly_summary, share_maps, with_pickup_hour
+from faresight.operators.reshape import formatted_sql, slot_share_sql, with_slot_total, zone_count_columns
 
 SHARE_COLUMN_PREFIX = "perc_PU"
 REPORT_COLUMNS = (["hour", "avgTip", "stdDevTip", "popPayment"]
@@ -33,16 +35,22 @@ def hourly_shares(hourly_input: DataFrame) -> DataFrame:
     return share_maps(hour_zone_counts(hourly_input))
 
 
+def hourly_zone_count_columns(hourly_input: DataFrame, n: int = ZONE_COUNT) -> DataFrame:
+    """``(hour, zone_1 .. zone_n)``: the hour's trips in each zone."""
+    return zone_count_columns(with_pickup_hour(hourly_input), "hour", "PULocationID", n)
+
+
 def hourly_share_arrays(hourly_input: DataFrame, n: int = ZONE_COUNT) -> DataFrame:
     """``(hour, shares array<double>)`` with n dense slots."""
-    return hourly_shares(hourly_input).select("hour", dense_shares("shares", n).alias("shares"))
+    wide = with_slot_total(hourly_zone_count_columns(hourly_input, n), n)
+    return wide.selectExpr("hour", f"array({', '.join(slot_share_sql('total', n))}) AS shares")
 
 
 def hourly_share_packed(hourly_input: DataFrame, n: int = ZONE_COUNT, digits: int = SHARE_DIGITS) -> DataFrame:
     """``(hour_label, packed)``: the n formatted shares joined by ``-``."""
-    return hourly_shares(hourly_input).select(
-        hour_label("hour").alias("hour_label"),
-        packed_shares(dense_shares("shares", n), digits).alias("packed"))
+    wide = with_slot_total(hourly_zone_count_columns(hourly_input, n), n)
+    texts = ", ".join(formatted_sql(share, digits) for share in slot_share_sql("total", n))
+    return wide.select(hour_label("hour").alias("hour_label"), F.expr(f"concat_ws('-', {texts})").alias("packed"))
 
 
 def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.CORE,
@@ -53,17 +61,13 @@ def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.C
     sql: hour ``2021-12-01 05:00:00.0``, sample deviation (NULL for one trip).
     Shares are texts with at most ``digits`` decimals, ``0`` for no trips."""
     summary = hourly_summary(hourly_input, profile)
-    shares = hourly_shares(hourly_input)
+    counts = hourly_zone_count_columns(hourly_input, n)
     label = hour_label if profile == Profile.CORE else hour_label_sql
-    pattern = F.lit(decimal_pattern(digits))
-    texts = F.transform(dense_shares("shares", n), lambda x: F.call_function("format_number", x, pattern))
-    joined = summary.join(shares, "hour", "inner")
-    return joined.select(
-        label("hour").alias("hour"),
-        F.col("avg_tip").alias("avgTip"),
-        F.col("stddev_tip").alias("stdDevTip"),
-        F.col("payment_type").alias("popPayment"),
-        *share_columns(texts, n, SHARE_COLUMN_PREFIX))
+    joined = summary.join(counts, "hour", "inner").withColumn("hour", label("hour"))
+    shares = [f"{formatted_sql(share, digits)} AS {SHARE_COLUMN_PREFIX}{i}"
+              for i, share in enumerate(slot_share_sql("trips", n), start=1)]
+    return joined.selectExpr("hour", "avg_tip AS avgTip", "stddev_tip AS stdDevTip", "payment_type AS popPayment",
+                             *shares)
 
 
 def hourly_activity_report_sql(hourly_input: DataFrame, n: int = ZONE_COUNT) -> DataFrame:

@@ -48,8 +48,8 @@ def hourly_records(report: DataFrame, n: int = ZONE_COUNT) -> DataFrame:
     fixed = F.array(_field("Hour", F.col("hour")), _field("AvgTip", double_text("avgTip")),
                     _field("StdDevTip", double_text("stdDevTip")),
                     _field("MostPopularPayment", integer_text("popPayment")))
-    zones = F.filter(F.array(*[_field(f"Loc{i}", F.col(f"perc_PU{i}")) for i in range(1, n + 1)]),
-                     lambda f: f["value"] != F.lit("0"))
+    zone_fields = ", ".join(f"named_struct('field', 'Loc{i}', 'value', perc_PU{i})" for i in range(1, n + 1))
+    zones = F.filter(F.expr(f"array({zone_fields})"), lambda f: f["value"] != F.lit("0"))
     return to_records(report, F.col("hour"), F.concat(fixed, zones))
 
 
