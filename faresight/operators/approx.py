@@ -1,8 +1,11 @@
 """Sketch-based estimates for dashboards that tolerate a stated error.
 
-* distinct pickup zones per hour: HyperLogLog++ (``approx_count_distinct``)
-  with a 1% relative standard deviation; at a few hundred values per hour
-  it works in its sparse, nearly exact range.
+* distinct pickup zones per hour: a Theta sketch (``theta_sketch_agg``)
+  with 2^12 nominal entries.  It counts exactly until it holds 4,096
+  distinct values (an hour has at most 265 zones) and beyond that keeps a
+  relative standard error of about 1/sqrt(4096) = 1.6%.  A HyperLogLog++
+  estimate at 1% error can still be off by one zone in an hour with ten,
+  which is 10% of that hour.
 * busiest destinations per day: Spark's frequent-items sketch
   (``approx_top_k``).  Its count error is at most about 3.5 N / M for
   ``M`` tracked items and N rows, so M = 10,000 keeps it far below 1% of a
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 from faresight.config import TOP_DESTINATIONS
 from faresight.functions.keys import day_of, hour_start
 
-HLL_RELATIVE_SD = 0.01
+THETA_LG_NOMINAL_ENTRIES = 12
 TRACKED_ITEMS = 10_000
 
 
-def active_zones_per_hour(hourly_input: DataFrame, rsd: float = HLL_RELATIVE_SD) -> DataFrame:
+def active_zones_per_hour(hourly_input: DataFrame, lg_entries: int = THETA_LG_NOMINAL_ENTRIES) -> DataFrame:
+    sketch = F.theta_sketch_agg("PULocationID", lg_entries)
     return (hourly_input.groupBy(hour_start("tpep_pickup_datetime").alias("hour"))
-            .agg(F.approx_count_distinct("PULocationID", rsd).cast("double").alias("active_zones")))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("active_zones")))
 
 
 def top_destinations_estimate(destination_input: DataFrame, k: int = TOP_DESTINATIONS,
