@@ -123,18 +123,19 @@ def check_trip_schema(source: str, schema: T.StructType) -> SchemaCheck:
 
 def reconcile(df: DataFrame) -> DataFrame:
     """Select the nineteen trip columns by name ignoring case, cast to the
-    canonical types; an optional column the file lacks becomes NULL."""
+    canonical types; an optional column the file lacks becomes NULL.  The
+    projection is SQL text, analysed in one call."""
     found = match_columns(df.schema)
     cols = []
     for name, dtype in TRIP_COLUMNS:
         field = found.get(name)
         if field is None:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            cols.append(f"CAST(NULL AS {dtype}) AS `{name}`")
         elif field.dataType.simpleString() == dtype:
-            cols.append(F.col(f"`{field.name}`").alias(name))
+            cols.append(f"`{field.name}` AS `{name}`")
         else:
-            cols.append(F.col(f"`{field.name}`").cast(dtype).alias(name))
-    return df.select(*cols)
+            cols.append(f"CAST(`{field.name}` AS {dtype}) AS `{name}`")
+    return df.selectExpr(*cols)
 
 
 def read_monthly_file(spark: SparkSession, source: str, path: str) -> DataFrame:
