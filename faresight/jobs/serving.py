@@ -24,7 +24,10 @@ def _monthly(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:
 
 
 def _hourly(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:
-    return hourly.hourly_activity_report(hourly_input(_inputs.trips(spark, folder)), profile)
+    staged = hourly_input(_inputs.trips(spark, folder))
+    if profile == Profile.CORE:
+        return hourly.hourly_activity_report(staged, profile)
+    return hourly.hourly_activity_report_sql(spark, staged)
 
 
 def _daily(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:

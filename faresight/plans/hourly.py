@@ -70,5 +70,39 @@ def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.C
                              *shares)
 
 
-def hourly_activity_report_sql(hourly_input: DataFrame, n: int = ZONE_COUNT) -> DataFrame:
-    return hourly_activity_report(hourly_input, Profile.SQL, n)
+# Spark SQL statement of the sql-profile report over the staged hourly input.
+# The zone list and the share columns are generated for ``n`` zones.
+HOURLY_ACTIVITY_REPORT_SPARK_SQL = """
+WITH input AS (
+  SELECT make_timestamp_ntz(year(tpep_pickup_datetime), month(tpep_pickup_datetime),
+                            day(tpep_pickup_datetime), hour(tpep_pickup_datetime), 0, 0) AS hour,
+         PULocationID, tip_amount, payment_type
+  FROM {{hourly_input}}
+), stats AS (
+  SELECT hour, count(*) AS trips, avg(tip_amount) AS avg_tip, stddev_samp(tip_amount) AS stddev_tip,
+         mode(payment_type, true) AS payment_type
+  FROM input GROUP BY hour
+), zones AS (
+  SELECT * FROM (SELECT hour, PULocationID FROM input)
+  PIVOT (count(*) FOR PULocationID IN ({zone_ids}))
+)
+SELECT format_string('%04d-%02d-%02d %02d:00:00.0', year(s.hour), month(s.hour), day(s.hour), hour(s.hour)) AS hour,
+       s.avg_tip AS avgTip, s.stddev_tip AS stdDevTip, s.payment_type AS popPayment,
+       {share_columns}
+FROM stats s JOIN zones z ON z.hour = s.hour
+"""
+
+
+def hourly_activity_report_sql_text(n: int = ZONE_COUNT, digits: int = SHARE_DIGITS) -> str:
+    """The statement above for n zones, shares with at most ``digits`` decimals."""
+    shares = ",\n       ".join(
+        f"{formatted_sql(f'coalesce(z.`{i}`, 0) / s.trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}"
+        for i in range(1, n + 1))
+    return HOURLY_ACTIVITY_REPORT_SPARK_SQL.format(zone_ids=", ".join(str(i) for i in range(1, n + 1)),
+                                                   share_columns=shares)
+
+
+def hourly_activity_report_sql(spark, hourly_input: DataFrame, n: int = ZONE_COUNT,
+                               digits: int = SHARE_DIGITS) -> DataFrame:
+    """The sql-profile hourly report stated as one Spark SQL query."""
+    return spark.sql(hourly_activity_report_sql_text(n, digits), hourly_input=hourly_input)

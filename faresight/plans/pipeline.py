@@ -78,7 +78,8 @@ def monthly_spec(profile: Profile = Profile.CORE, period: StudyPeriod = DEFAULT_
 def hourly_spec(profile: Profile = Profile.CORE, period: StudyPeriod = DEFAULT_PERIOD) -> ReportSpec:
     return ReportSpec(
         name="hourly" if profile == Profile.CORE else "hourly_sql",
-        build=lambda staged: hourly.hourly_activity_report(staged, profile),
+        build=(lambda staged: hourly.hourly_activity_report(staged, profile)) if profile == Profile.CORE
+        else (lambda staged: hourly.hourly_activity_report_sql(staged.sparkSession, staged)),
         stage=lambda trips: hourly_input(trips, period),
         order=lambda: [F.col("hour")],
         records=hourly_records)

@@ -91,3 +91,11 @@ def test_report_job_writes_sorted_csv_and_records(spark, small_dir):
     assert len(report.columns) == 269
     hours = [r["hour"] for r in report.collect()]
     assert hours == sorted(hours)
+
+
+def test_sql_statement_equals_dataframe_sql_profile(spark, small_dir):
+    inp = hourly_input(_inputs.trips(spark, small_dir))
+    frame = hourly.hourly_activity_report(inp, Profile.SQL)
+    statement = hourly.hourly_activity_report_sql(spark, inp)
+    assert frame.columns == statement.columns
+    assert frame.exceptAll(statement).count() == 0 and statement.exceptAll(frame).count() == 0
