@@ -40,6 +40,14 @@ def formatted_sql(value_sql: str, digits: int) -> str:
     return f"format_number({value_sql}, '{decimal_pattern(digits)}')"
 
 
+def share_text_sql(count_sql: str, total_sql: str, digits: int) -> str:
+    """SQL text of a zone share as text: ``0`` for an empty slot without
+    formatting it (most of an hour's 265 slots are empty), else the rounded
+    fraction."""
+    return (f"CASE WHEN coalesce({count_sql}, 0) = 0 THEN '0' "
+            f"ELSE {formatted_sql(f'{count_sql} / {total_sql}', digits)} END")
+
+
 def packed_shares(dense: Column | str, digits: int) -> Column:
     return pack_distribution(dense, digits)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from faresight.config import SHARE_DIGITS, ZONE_COUNT, Profile
 from faresight.functions.keys import hour_label, hour_label_sql
 from faresight.operators.aggregates import hour_zone_counts, hourly_summary, share_maps, with_pickup_hour
-from faresight.operators.reshape import formatted_sql, slot_share_sql, with_slot_total, zone_count_columns
+from faresight.operators.reshape import share_text_sql, slot_share_sql, with_slot_total, zone_count_columns
 
 SHARE_COLUMN_PREFIX = "perc_PU"
 REPORT_COLUMNS = (["hour", "avgTip", "stdDevTip", "popPayment"]
@@ -49,7 +49,7 @@ def hourly_share_arrays(hourly_input: DataFrame, n: int = ZONE_COUNT) -> DataFra
 def hourly_share_packed(hourly_input: DataFrame, n: int = ZONE_COUNT, digits: int = SHARE_DIGITS) -> DataFrame:
     """``(hour_label, packed)``: the n formatted shares joined by ``-``."""
     wide = with_slot_total(hourly_zone_count_columns(hourly_input, n), n)
-    texts = ", ".join(formatted_sql(share, digits) for share in slot_share_sql("total", n))
+    texts = ", ".join(share_text_sql(f"zone_{i}", "total", digits) for i in range(1, n + 1))
     return wide.select(hour_label("hour").alias("hour_label"), F.expr(f"concat_ws('-', {texts})").alias("packed"))
 
 
@@ -64,8 +64,8 @@ def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.C
     counts = hourly_zone_count_columns(hourly_input, n)
     label = hour_label if profile == Profile.CORE else hour_label_sql
     joined = summary.join(counts, "hour", "inner").withColumn("hour", label("hour"))
-    shares = [f"{formatted_sql(share, digits)} AS {SHARE_COLUMN_PREFIX}{i}"
-              for i, share in enumerate(slot_share_sql("trips", n), start=1)]
+    shares = [f"{share_text_sql(f'zone_{i}', 'trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}"
+              for i in range(1, n + 1)]
     return joined.selectExpr("hour", "avg_tip AS avgTip", "stddev_tip AS stdDevTip", "payment_type AS popPayment",
                              *shares)
 
@@ -96,7 +96,7 @@ FROM stats s JOIN zones z ON z.hour = s.hour
 def hourly_activity_report_sql_text(n: int = ZONE_COUNT, digits: int = SHARE_DIGITS) -> str:
     """The statement above for n zones, shares with at most ``digits`` decimals."""
     shares = ",\n       ".join(
-        f"{formatted_sql(f'coalesce(z.`{i}`, 0) / s.trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}"
+        f"{share_text_sql(f'z.`{i}`', 's.trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}"
         for i in range(1, n + 1))
     return HOURLY_ACTIVITY_REPORT_SPARK_SQL.format(zone_ids=", ".join(str(i) for i in range(1, n + 1)),
                                                    share_columns=shares)
