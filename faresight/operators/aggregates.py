@@ -105,26 +105,6 @@ def hourly_summary(hourly_input: DataFrame, profile: Profile = Profile.CORE) ->
                  F.mode("payment_type", True).alias("payment_type")))
 
 
-def hourly_summary_and_zone_counts(hourly_input: DataFrame,
-                                   profile: Profile = Profile.CORE) -> tuple[DataFrame, DataFrame]:
-    """``hourly_summary`` and ``hour_zone_counts`` from one scan and one shuffle.
-
-    A single ``GROUPING SETS ((hour), (hour, PULocationID))`` aggregate
-    computes both grains; its two halves are read from the same shuffle
-    output (Spark reuses the exchange), so the trips are scanned once."""
-    stddev = F.stddev_pop if profile == Profile.CORE else F.stddev_samp
-    both = (with_pickup_hour(hourly_input)
-            .groupingSets([["hour"], ["hour", "PULocationID"]], "hour", "PULocationID")
-            .agg(_trips(),
-                 F.avg("tip_amount").alias("avg_tip"),
-                 stddev("tip_amount").alias("stddev_tip"),
-                 F.mode("payment_type", True).alias("payment_type"),
-                 F.grouping_id().alias("_grain")))
-    summary = both.where(F.col("_grain") == 1).select("hour", "trips", "avg_tip", "stddev_tip", "payment_type")
-    zones = both.where(F.col("_grain") == 0).select("hour", "PULocationID", "trips")
-    return summary, zones
-
-
 def zone_shares(zone_counts: DataFrame) -> DataFrame:
     """Each zone's fraction of its hour's trips.
 

@@ -1,14 +1,14 @@
-"""Reshaping: dense share arrays, wide share columns and folded ranks."""
+"""Reshaping: zone counts spread into slots, share texts and folded ranks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.config import ZONE_COUNT
-from faresight.functions.text import decimal_pattern, pack_distribution
+from faresight.functions.text import decimal_pattern
 
 
 def zone_count_columns(zone_rows: DataFrame, key: str = "hour", zone: str = "PULocationID",
@@ -48,17 +48,6 @@ def share_text_sql(count_sql: str, total_sql: str, digits: int) -> str:
             f"ELSE {formatted_sql(f'{count_sql} / {total_sql}', digits)} END")
 
 
-def packed_shares(dense: Column | str, digits: int) -> Column:
-    return pack_distribution(dense, digits)
-
-
-def share_columns(texts: Column | str, n: int = ZONE_COUNT, prefix: str = "perc_PU") -> list[Column]:
-    """Spread an array of n values into columns ``perc_PU1`` .. ``perc_PUn``
-    in one projection."""
-    arr = F.col(texts) if isinstance(texts, str) else texts
-    return [arr.getItem(i).alias(f"{prefix}{i + 1}") for i in range(n)]
-
-
 def fold_ranked(ranked: DataFrame, key: str, measures: Sequence[tuple[str, str]], k: int,
                 rank_col: str = "rank") -> DataFrame:
     """Fold up to k ranked rows per key into one row.

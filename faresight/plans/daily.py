@@ -11,7 +11,6 @@ the broadcast join and the fold keep that partitioning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faresight.config import REPORT_DIGITS, TOP_DESTINATIONS, Profile
 from faresight.functions.keys import day_label
