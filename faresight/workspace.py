@@ -6,7 +6,7 @@ in ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``), so every
 executor sees it and a lost executor loses nothing.  Only a local-mode
 session without that setting gets a private temporary folder.
 
-Completeness of a written table is judged by Hadoop's ``_SUCCESS`` marker,
+Completeness of a written table is decided by Hadoop's ``_SUCCESS`` marker,
 which the file committer writes last.
 """
 
