@@ -13,6 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Formats of the two hour labels, applied to (year, month, day, hour).
+HOUR_LABEL_FORMAT = "%04d-%02d-%02d.%02d:00"
+HOUR_LABEL_SQL_FORMAT = "%04d-%02d-%02d %02d:00:00.0"
+
+
+def hour_label_sql_text(column: str, fmt: str = HOUR_LABEL_FORMAT) -> str:
+    """SQL text of an hour label of ``column`` (for wide SQL-text projections)."""
+    return f"format_string('{fmt}', year({column}), month({column}), day({column}), hour({column}))"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -27,14 +37,13 @@ def hour_start(ts: Column | str) -> Column:
 def hour_label(hour: Column | str) -> Column:
     """``yyyy-MM-dd.HH:00``, the default report's hour key."""
     h = _c(hour)
-    return F.format_string("%04d-%02d-%02d.%02d:00", F.year(h), F.month(h), F.dayofmonth(h), F.hour(h))
+    return F.format_string(HOUR_LABEL_FORMAT, F.year(h), F.month(h), F.dayofmonth(h), F.hour(h))
 
 
 def hour_label_sql(hour: Column | str) -> Column:
     """``yyyy-MM-dd HH:00:00.0``, the SQL profile's hour key (a printed timestamp)."""
     h = _c(hour)
-    return F.format_string("%04d-%02d-%02d %02d:00:00.0", F.year(h), F.month(h), F.dayofmonth(h),
-                           F.hour(h))
+    return F.format_string(HOUR_LABEL_SQL_FORMAT, F.year(h), F.month(h), F.dayofmonth(h), F.hour(h))
 
 
 def month_label(year: Column | str, month: Column | str) -> Column:

@@ -11,16 +11,21 @@ from faresight.config import ZONE_COUNT
 from faresight.functions.text import decimal_pattern
 
 
-def zone_count_columns(zone_rows: DataFrame, key: str = "hour", zone: str = "PULocationID",
-                       n: int = ZONE_COUNT, prefix: str = "zone_") -> DataFrame:
-    """``(key, zone_1 .. zone_n)``: per key, the rows of each zone id 1..n
-    (0 if none), one column per zone.
+def zone_count_pivot(zone_rows: DataFrame, key: str = "hour", zone: str = "PULocationID",
+                     n: int = ZONE_COUNT) -> DataFrame:
+    """``(key, `1` .. `n`)``: per key, the rows of each zone id, NULL for none.
 
     ``pivot`` with the explicit values 1..n is planned as a partial
     (key, zone) count followed by ``PivotFirst``, which writes each count
-    straight into its zone's slot; nothing searches per slot.  The wide
-    projections are given as SQL text, parsed in one call."""
-    wide = zone_rows.groupBy(key).pivot(zone, list(range(1, n + 1))).count()
+    straight into its zone's slot; nothing searches per slot."""
+    return zone_rows.groupBy(key).pivot(zone, list(range(1, n + 1))).count()
+
+
+def zone_count_columns(zone_rows: DataFrame, key: str = "hour", zone: str = "PULocationID",
+                       n: int = ZONE_COUNT, prefix: str = "zone_") -> DataFrame:
+    """``(key, zone_1 .. zone_n)``: ``zone_count_pivot`` with 0 for no rows.
+    The wide projections are given as SQL text, parsed in one call."""
+    wide = zone_count_pivot(zone_rows, key, zone, n)
     return wide.selectExpr(f"`{key}`", *[f"coalesce(`{i}`, 0L) AS {prefix}{i}" for i in range(1, n + 1)])
 
 

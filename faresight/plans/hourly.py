@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.config import SHARE_DIGITS, ZONE_COUNT, Profile
-from faresight.functions.keys import hour_label, hour_label_sql
+from faresight.functions.keys import HOUR_LABEL_FORMAT, HOUR_LABEL_SQL_FORMAT, hour_label, hour_label_sql_text
 from faresight.operators.aggregates import hour_zone_counts, hourly_summary, share_maps, with_pickup_hour
-from faresight.operators.reshape import share_text_sql, slot_share_sql, with_slot_total, zone_count_columns
+from faresight.operators.reshape import (share_text_sql, slot_share_sql, with_slot_total, zone_count_columns,
+                                        zone_count_pivot)
 
 SHARE_COLUMN_PREFIX = "perc_PU"
 REPORT_COLUMNS = (["hour", "avgTip", "stdDevTip", "popPayment"]
@@ -61,13 +62,12 @@ def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.C
     sql: hour ``2021-12-01 05:00:00.0``, sample deviation (NULL for one trip).
     Shares are texts with at most ``digits`` decimals, ``0`` for no trips."""
     summary = hourly_summary(hourly_input, profile)
-    counts = hourly_zone_count_columns(hourly_input, n)
-    label = hour_label if profile == Profile.CORE else hour_label_sql
-    joined = summary.join(counts, "hour", "inner").withColumn("hour", label("hour"))
-    shares = [f"{share_text_sql(f'zone_{i}', 'trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}"
-              for i in range(1, n + 1)]
-    return joined.selectExpr("hour", "avg_tip AS avgTip", "stddev_tip AS stdDevTip", "payment_type AS popPayment",
-                             *shares)
+    counts = zone_count_pivot(with_pickup_hour(hourly_input), "hour", "PULocationID", n)
+    label = hour_label_sql_text("hour", HOUR_LABEL_FORMAT if profile == Profile.CORE else HOUR_LABEL_SQL_FORMAT)
+    joined = summary.join(counts, "hour", "inner")
+    shares = [f"{share_text_sql(f'`{i}`', 'trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}" for i in range(1, n + 1)]
+    return joined.selectExpr(f"{label} AS hour", "avg_tip AS avgTip", "stddev_tip AS stdDevTip",
+                             "payment_type AS popPayment", *shares)
 
 
 # Spark SQL statement of the sql-profile report over the staged hourly input.
