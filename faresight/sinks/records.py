@@ -29,7 +29,14 @@ def to_records(report: DataFrame, key: Column, fields: Column) -> DataFrame:
             .select(*RECORD_COLUMNS))
 
 
-def monthly_records(report: DataFrame, *, padded_month: bool = True, full_precision: bool = False) -> DataFrame:
+def with_key_prefix(records: DataFrame, prefix: str) -> DataFrame:
+    """Prefix every hash key, so several applications can share one store."""
+    if not prefix:
+        return records
+    return records.select(F.concat(F.lit(prefix), F.col("hash_key")).alias("hash_key"), "field", "value")
+
+
+def monthly_records(report: DataFrame, *, full_precision: bool = False) -> DataFrame:
     """Fields ``year_month``, ``avg_ratio`` and ``count`` keyed ``YYYY/MM``.
 
     The key always pads the month, also for the sql profile whose report

@@ -14,12 +14,15 @@ see half of one.
 Both are one anti join on the store plus a union, a shuffle join that Spark
 (or AQE at run time) turns into a broadcast when the record set is small.
 
-``publish_to_redis`` sends records to a live Redis server from the
-executors, one pipeline per partition, when the ``redis`` package exists.
+``publish_with_client`` sends records to a live key-value store from the
+executors through any client factory, one pipeline per partition;
+``publish_to_redis`` does so for Redis when the ``redis`` package exists.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faresight.sinks.records import RECORD_COLUMNS
@@ -101,21 +104,50 @@ class VersionedStore:
         return self.write(replace_keys(base, records) if replace else upsert(base, records), version)
 
 
-def publish_to_redis(records: DataFrame, url: str, key_prefix: str = "") -> None:
-    """HSET every record into the Redis server at ``url`` from the executors."""
+def publish_with_client(records: DataFrame, client_factory: Callable[[], object], key_prefix: str = "",
+                        batch_size: int = 1000) -> None:
+    """HSET every record through a key-value client, from the executors.
 
-    def send(rows):
-        import redis  # imported on executors; optional dependency
+    ``client_factory`` is a picklable callable that returns, on an executor,
+    an object with ``hset(key, field, value)``; when it also has
+    ``pipeline()``, writes are batched ``batch_size`` at a time and sent
+    with ``execute()``.  Each partition opens its own client, so the records
+    never pass through Spark's driver.  HSET keeps fields that are not
+    republished, like ``upsert``."""
 
-        client = redis.Redis.from_url(url)
-        pipe = client.pipeline(transaction=False)
+    def send(rows) -> None:
+        client = client_factory()
+        pipe = client.pipeline() if hasattr(client, "pipeline") else None
+        target = pipe if pipe is not None else client
         for i, row in enumerate(rows, 1):
-            pipe.hset(key_prefix + row["hash_key"], row["field"], row["value"])
-            if i % 1000 == 0:
+            target.hset(key_prefix + row["hash_key"], row["field"], row["value"])
+            if pipe is not None and i % batch_size == 0:
                 pipe.execute()
-        pipe.execute()
+        if pipe is not None:
+            pipe.execute()
+        close = getattr(client, "close", None)
+        if close is not None:
+            close()
 
     records.select(*RECORD_COLUMNS).foreachPartition(send)
 
 
-__all__ = ["KEY", "normalise_store", "upsert", "replace_keys", "VersionedStore", "publish_to_redis"]
+class RedisClientFactory:
+    """Opens a Redis client on an executor (needs the optional ``redis`` package)."""
+
+    def __init__(self, url: str):
+        self.url = url
+
+    def __call__(self):
+        import redis  # optional dependency, imported where the client is opened
+
+        return redis.Redis.from_url(self.url)
+
+
+def publish_to_redis(records: DataFrame, url: str, key_prefix: str = "") -> None:
+    """HSET every record into the Redis server at ``url``."""
+    publish_with_client(records, RedisClientFactory(url), key_prefix)
+
+
+__all__ = ["KEY", "normalise_store", "upsert", "replace_keys", "VersionedStore", "publish_with_client",
+           "RedisClientFactory", "publish_to_redis"]

@@ -115,3 +115,34 @@ def test_stage_tip_input_holds_exactly_the_filtered_rows(spark, small_dir, tmp_d
     assert all(r["payment_type"] == 1 for r in rows)
     assert all(datetime(2021, 12, 1) <= r["tpep_dropoff_datetime"] < datetime(2022, 3, 1) for r in rows)
     assert staged.columns == ["tpep_dropoff_datetime", "tip_amount", "tolls_amount", "total_amount", "payment_type"]
+
+
+def test_publish_with_client_sends_every_record_with_prefix(spark, tmp_dir):
+    from faresight.sinks.records import with_key_prefix
+    from faresight.sinks.store import publish_with_client
+
+    folder = tmp_dir
+
+    class FileClient:
+        """A made-up key-value client for the test: appends each HSET to a
+        file of its own, so the executors' writes can be read back.  Defined
+        here so it travels to the executors by value."""
+
+        def __init__(self):
+            import uuid
+            self.handle = open(os.path.join(folder, f"client-{uuid.uuid4().hex}.tsv"), "w")
+
+        def hset(self, key, field, value):
+            self.handle.write(f"{key}\t{field}\t{value}\n")
+
+        def close(self):
+            self.handle.close()
+
+    records = _records(spark, [("2021/12", "count", "3"), ("2021/12", "avg_ratio", "0.1"), ("d", "x", "y")])
+    publish_with_client(records.repartition(2), FileClient, key_prefix="taxi:")
+    sent = set()
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as f:
+            sent |= {tuple(line.rstrip("\n").split("\t")) for line in f}
+    assert sent == {("taxi:2021/12", "count", "3"), ("taxi:2021/12", "avg_ratio", "0.1"), ("taxi:d", "x", "y")}
+    assert {r["hash_key"] for r in with_key_prefix(records, "p:").collect()} == {"p:2021/12", "p:d"}
