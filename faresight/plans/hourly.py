@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.config import SHARE_DIGITS, ZONE_COUNT, Profile
+from pyspark.sql import Window
+
+from faresight.config import PAYMENT_CODE_RANGE, SHARE_DIGITS, ZONE_COUNT, Profile
 from faresight.functions.keys import HOUR_LABEL_FORMAT, HOUR_LABEL_SQL_FORMAT, hour_label, hour_label_sql_text
 from faresight.operators.aggregates import hour_zone_counts, hourly_summary, share_maps, with_pickup_hour
 from faresight.operators.reshape import (share_text_sql, slot_share_sql, with_slot_total, zone_count_columns,
@@ -55,12 +57,19 @@ def hourly_share_packed(hourly_input: DataFrame, n: int = ZONE_COUNT, digits: in
 
 
 def hourly_activity_report(hourly_input: DataFrame, profile: Profile = Profile.CORE,
-                           n: int = ZONE_COUNT, digits: int = SHARE_DIGITS) -> DataFrame:
+                           n: int = ZONE_COUNT, digits: int = SHARE_DIGITS, *,
+                           single_pass: bool = False) -> DataFrame:
     """``(hour, avgTip, stdDevTip, popPayment, perc_PU1..perc_PUn)``.
 
     core: hour ``2021-12-01.05:00``, population deviation (0 for one trip).
     sql: hour ``2021-12-01 05:00:00.0``, sample deviation (NULL for one trip).
-    Shares are texts with at most ``digits`` decimals, ``0`` for no trips."""
+    Shares are texts with at most ``digits`` decimals, ``0`` for no trips.
+
+    ``single_pass`` reads the trips once (``hourly_cells`` then
+    ``hourly_from_cells``) instead of twice; it pays off where scanning the
+    input costs more than a wider per-trip aggregate."""
+    if single_pass:
+        return hourly_from_cells(hourly_cells(hourly_input), profile, n, digits)
     summary = hourly_summary(hourly_input, profile)
     counts = zone_count_pivot(with_pickup_hour(hourly_input), "hour", "PULocationID", n)
     label = hour_label_sql_text("hour", HOUR_LABEL_FORMAT if profile == Profile.CORE else HOUR_LABEL_SQL_FORMAT)
@@ -102,6 +111,45 @@ def hourly_activity_report_sql_text(n: int = ZONE_COUNT, digits: int = SHARE_DIG
                                                    share_columns=shares)
 
 
+def hourly_cells(hourly_input: DataFrame, payment_range: tuple[int, int] = PAYMENT_CODE_RANGE) -> DataFrame:
+    """Per (hour, zone): trips ``n``, tip sum ``s``, tip sum of squared
+    deviations ``m2`` and trips per payment code ``p<code>``.  The only
+    aggregate over the trips; at most hours x zones rows come out of it."""
+    lo, hi = payment_range
+    trips = F.count(F.lit(1))
+    return with_pickup_hour(hourly_input).groupBy("hour", "PULocationID").agg(
+        trips.alias("n"), F.sum("tip_amount").alias("s"), (F.var_pop("tip_amount") * trips).alias("m2"),
+        *[F.count_if(F.col("payment_type") == c).alias(f"p{c}") for c in range(lo, hi + 1)])
+
+
+def hourly_from_cells(cells: DataFrame, profile: Profile = Profile.CORE, n: int = ZONE_COUNT,
+                      digits: int = SHARE_DIGITS, payment_range: tuple[int, int] = PAYMENT_CODE_RANGE) -> DataFrame:
+    """The report from the cells: one window and one aggregate per hour.
+
+    The hour's tip mean is sum(s)/sum(n); its sum of squared deviations
+    merges the cells' own (Chan et al.): sum(m2 + n * (s/n - mean)^2), every
+    term non-negative, so the deviation is never NaN and is 0 for one trip.
+    The payment mode is the code with most trips, the lowest on a tie; zone
+    counts are conditional sums over the hour's cells."""
+    lo, hi = payment_range
+    codes = range(lo, hi + 1)
+    w = Window.partitionBy("hour")
+    with_mean = cells.withColumn("mean", F.sum("s").over(w) / F.sum("n").over(w))
+    per_hour = with_mean.groupBy("hour").agg(
+        F.sum("n").alias("trips"), F.first("mean").alias("avg_tip"),
+        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("s") / F.col("n") - F.col("mean"), 2)).alias("m2"),
+        *[F.sum(f"p{c}").alias(f"p{c}") for c in codes],
+        *[F.expr(f"sum(CASE WHEN PULocationID = {i} THEN n END) AS `{i}`") for i in range(1, n + 1)])
+    stddev = ("sqrt(m2 / trips)" if profile == Profile.CORE
+              else "CASE WHEN trips > 1 THEN sqrt(m2 / (trips - 1)) END")
+    mode = ("element_at(sort_array(array(" + ", ".join(f"named_struct('k', -p{c}, 'code', {c})" for c in codes)
+            + ")), 1).code")
+    label = hour_label_sql_text("hour", HOUR_LABEL_FORMAT if profile == Profile.CORE else HOUR_LABEL_SQL_FORMAT)
+    shares = [f"{share_text_sql(f'`{i}`', 'trips', digits)} AS {SHARE_COLUMN_PREFIX}{i}" for i in range(1, n + 1)]
+    return per_hour.selectExpr(f"{label} AS hour", "avg_tip AS avgTip", f"{stddev} AS stdDevTip",
+                               f"CAST({mode} AS BIGINT) AS popPayment", *shares)
+
+
 def hourly_activity_report_sql(spark, hourly_input: DataFrame, n: int = ZONE_COUNT,
                                digits: int = SHARE_DIGITS) -> DataFrame:
     """The sql-profile hourly report stated as one Spark SQL query."""

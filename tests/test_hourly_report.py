@@ -49,11 +49,13 @@ def _close(a, b):
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("single_pass", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("profile", [Profile.CORE, Profile.SQL])
-def test_hourly_report_matches_duckdb(spark, folder, profile):
+def test_hourly_report_matches_duckdb(spark, folder, profile, single_pass):
     path = os.path.join(data_root(), folder)
-    report = hourly.hourly_activity_report(hourly_input(_inputs.trips(spark, path)), profile).collect()
+    report = hourly.hourly_activity_report(hourly_input(_inputs.trips(spark, path)), profile,
+                                           single_pass=single_pass).collect()
     expected = {}
     for row in duck(path).execute(HOURLY_LONG_DUCKDB).fetchall():
         label = row[1] if profile == Profile.CORE else row[2]
