@@ -32,12 +32,29 @@ from faresight.workspace import is_complete, list_subdirs
 
 
 class VersionedTable:
-    """A small result table kept as numbered complete versions under ``root``."""
+    """A small result table kept as numbered complete versions under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    ``keep`` bounds the storage of a long-running stream: after each write,
+    versions that this instance wrote earlier in the same run, beyond the
+    newest ``keep``, are removed.  Versions it did not write are never
+    touched."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keep: int | None = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
+
+    def _prune(self) -> None:
+        if self.keep is None or len(self._written) <= self.keep:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for version in self._written[:-self.keep]:
+            path = jvm.org.apache.hadoop.fs.Path(self._path(version))
+            path.getFileSystem(conf).delete(path, True)
+        self._written = self._written[-self.keep:]
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:09d}"
@@ -61,6 +78,8 @@ class VersionedTable:
             changed = updates.select(*keys).distinct()
             new = base.join(changed, list(keys), "left_anti").unionByName(updates.select(*base.columns))
             new.write.mode("overwrite").parquet(path)
+            self._written.append(version)
+            self._prune()
         return self.spark.read.schema(self.schema).parquet(path)
 
 

@@ -80,5 +80,6 @@ def test_streams_resume_and_match_batch(spark, small_dir, tmp_dir):
     assert [r["source_table"] for r in ingest.rejected_files(spark, rejected).collect()] == ["yellow_2022_03"]
 
     _close_rows(_rows(monthly.read()), _rows(agg.monthly_ratio(tip_input(batch_trips))))
+    assert len(monthly.versions()) <= 2 + 1   # own old versions are pruned; one may remain from the first run
     expected_top = daily.top_destinations_per_day(destination_input(batch_trips), lookup)
     _close_rows(_rows(top.read()), _rows(expected_top))
