@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.config import DEFAULT_PERIOD, Profile, monthly_table_names
 from faresight.jobs import _inputs
-from faresight.operators.prepare import destination_input, hourly_input, tip_input
+from faresight.operators.prepare import destination_input, hourly_input, stage_table, tip_input
 from faresight.plans import daily, hourly, monthly
 from faresight.plans.pipeline import RunLayout, incremental_month_refresh as _incremental
 from faresight.plans.pipeline import daily_spec, monthly_spec, refresh_all_reports as _refresh_all
@@ -97,8 +97,11 @@ def daily_csv_lines_sql(spark: SparkSession, folder: str) -> DataFrame:
 # --- publishing -----------------------------------------------------------------
 
 def _publish(spark: SparkSession, folder: str, job: str, records: DataFrame, *, replace: bool = False) -> DataFrame:
-    store = VersionedStore(spark, _inputs.run_layout(spark, job).store)
+    """Materialise the records once, then publish them as store version 1."""
+    layout = _inputs.run_layout(spark, job)
+    store = VersionedStore(spark, layout.store)
     store.initialise(_inputs.store_snapshot(spark, folder))
+    records = stage_table(spark, records, f"{layout.root}/records")
     return store.publish_step(records, 1, replace=replace)
 
 

@@ -182,7 +182,8 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     m_input = tip_input(trips, period)
     m_input = m_input.join(F.broadcast(months), (F.year(dropoff) == F.col("_y")) & (F.month(dropoff) == F.col("_m")),
                            "left_semi")
-    m_new = monthly.monthly_tip_report(m_input, Profile.CORE)
+    m_new = stage_table(spark, monthly.monthly_tip_report(m_input, Profile.CORE),
+                        layout.report(f"{m_spec.name}-changed@{tag}"))
     m_old = spark.read.parquet(layout.report(m_spec.name))
     m_report = stage_table(spark, _replace_rows(m_old, m_new, ["year", "month"]),
                            layout.report(f"{m_spec.name}@{tag}"))
@@ -193,7 +194,8 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     d_spec = daily_spec(lookup, Profile.CORE, period)
     d_input = destination_input(trips, period)
     d_input = d_input.join(F.broadcast(days), day_of(dropoff) == F.col("_d"), "left_semi")
-    d_new = daily.daily_destinations_report(d_input, lookup, Profile.CORE)
+    d_new = stage_table(spark, daily.daily_destinations_report(d_input, lookup, Profile.CORE),
+                        layout.report(f"{d_spec.name}-changed@{tag}"))
     d_old = spark.read.parquet(layout.report(d_spec.name))
     d_report = stage_table(spark, _replace_rows(d_old, d_new, ["day"]), layout.report(f"{d_spec.name}@{tag}"))
     write_sorted_csv(d_report, layout.csv(d_spec.name), d_spec.order())

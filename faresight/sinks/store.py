@@ -11,8 +11,11 @@ see half of one.
 * ``replace_keys``: every key that has records is replaced whole, dropping
   stale fields; other keys are untouched.
 
-Both are one anti join on the store plus a union, a shuffle join that Spark
-(or AQE at run time) turns into a broadcast when the record set is small.
+Both are one anti join of the store against the published keys plus a
+union.  The keys (one report's records, bounded by its calendar keys) are
+counted first and broadcast when there are at most ``BROADCAST_MAX_KEYS``,
+so the store is never shuffled and a key holding many fields cannot skew
+a task; a larger record set falls back to a shuffle join.
 
 ``publish_with_client`` sends records to a live key-value store from the
 executors through any client factory, one pipeline per partition;
@@ -24,12 +27,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresight.sinks.records import RECORD_COLUMNS
 from faresight.workspace import is_complete, list_subdirs
 
 KEY = ["hash_key", "field"]
 
+# Largest set of published keys that is broadcast to the store's tasks.
+BROADCAST_MAX_KEYS = 2_000_000
+
+
+def _bounded_broadcast(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_MAX_KEYS else keys
+
 
 def normalise_store(store: DataFrame) -> DataFrame:
     """One row per (hash_key, field); stored copies of a pair are identical."""
@@ -38,13 +49,14 @@ def normalise_store(store: DataFrame) -> DataFrame:
 
 def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
     new = records.select(*RECORD_COLUMNS)
-    kept = normalise_store(store).join(new.select(*KEY), KEY, "left_anti")
+    kept = normalise_store(store).join(_bounded_broadcast(new.select(*KEY)), KEY, "left_anti")
     return kept.unionByName(new)
 
 
 def replace_keys(store: DataFrame, records: DataFrame) -> DataFrame:
     new = records.select(*RECORD_COLUMNS)
-    kept = normalise_store(store).join(new.select("hash_key").distinct(), "hash_key", "left_anti")
+    keys = _bounded_broadcast(new.select("hash_key").distinct())
+    kept = normalise_store(store).join(keys, "hash_key", "left_anti")
     return kept.unionByName(new)
 
 
