@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.workspace import new_run_dir
@@ -39,3 +39,17 @@ def row_key(*columns: str):
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def running_totals(rows: DataFrame, part: str, order: str, value: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all rows before each by
+    (``part``, ``order``).
+
+    Parts are summed first, so one task sees a row per part, never all rows.
+    """
+    ahead = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy(part).agg(F.sum(value).alias("held"))
+             .select(part, F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("ahead")))
+    return (rows.join(parts, part)
+            .withColumn("before", F.col("ahead") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("ahead"))
