@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from faresight.llm._tables import table
 from faresight.llm.archive import record_digests, write_archive
+from faresight.llm.decontaminate import contaminations
+from faresight.llm.language import identify_languages, learn_languages
 from faresight.llm.lengths import context_limits, length_histogram
+from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.packing import pack_documents
 from faresight.llm.repeats import strip_repeats
 from faresight.llm.token_files import document_digests, read_token_file, write_token_file
@@ -63,3 +66,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the documents every context limit keeps."""
     return context_limits(length_histogram(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a quarter of them is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "unknown")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return contaminations(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicate_classes(table(spark, folder, "documents"))
