@@ -18,6 +18,7 @@ from faresight.llm.decontaminate import contaminations
 from faresight.llm.language import identify_languages, learn_languages
 from faresight.llm.lengths import context_limits, length_histogram
 from faresight.llm.near_duplicates import near_duplicate_classes
+from faresight.llm.neighbours import build_index, search
 from faresight.llm.packing import pack_documents
 from faresight.llm.repeats import strip_repeats
 from faresight.llm.token_files import document_digests, read_token_file, write_token_file
@@ -84,3 +85,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    embeddings = table(spark, folder, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), 20)
