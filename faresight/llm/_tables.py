@@ -53,3 +53,15 @@ def running_totals(rows: DataFrame, part: str, order: str, value: str) -> DataFr
              .select(part, F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("ahead")))
     return (rows.join(parts, part)
             .withColumn("before", F.col("ahead") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("ahead"))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python in batches of a few megabytes.
+
+    A limit that the session sets stands.  By default a batch may hold
+    64 MB, which every task would keep several times over.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) is None:
+        conf.set(name, str(4 << 20))
+    return rows

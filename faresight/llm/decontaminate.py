@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import SubstringHashes, flat, slices
-from faresight.llm._tables import stored
+from faresight.llm._tables import in_small_batches, stored
 
 EDITS = 0.08
 RECALL = 0.99
@@ -161,7 +161,7 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS,
     for number in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()  # one pass's items
         items = Items([-1 if r.item_id is None else r.item_id for r in rows], [r.text for r in rows], edits, recall)
-        found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        found = (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                  .mapInArrow(_finder(items), "doc_id long, item_id long, start long, end long, distance long"))
         out = found if out is None else out.unionByName(found)
     return out

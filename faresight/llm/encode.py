@@ -17,8 +17,12 @@ from tokenizers import Tokenizer
 
 from faresight.llm._bytes import flat
 
-# Pieces remembered by a worker before it starts anew.
-CACHED_PIECES = 1_000_000
+# Text bytes encoded at once: more than elsewhere, as words recur.
+ENCODED_BYTES = 1 << 21
+
+# Pieces that a worker remembers; beyond that it keeps those it has just seen
+# again.  A piece takes about 200 bytes.
+CACHED_PIECES = 150_000
 
 _OTHER, _SPACE, _LETTER, _DIGIT, _MARK = range(5)
 _KIND = np.zeros(256, np.uint8)
@@ -70,14 +74,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.end_id, self.by_piece = end_id, by_piece
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 14, np.int64)
         self.used = 0
 
+    def _keep(self, pieces: list[str]) -> None:
+        """Forget all other pieces."""
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        begin, sizes = self.starts[number], self.starts[number + 1] - self.starts[number]
+        ends = np.cumsum(sizes)
+        self.used = int(sizes.sum())
+        self.ids[:self.used] = self.ids[np.repeat(begin - ends + sizes, sizes) + np.arange(self.used)]
+        self.starts[1:len(pieces) + 1] = ends
+        self.known = dict(zip(pieces, range(len(pieces))))
+
     def _learn(self, pieces: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         ids = np.fromiter((i for e in encoded for i in e), np.uint32)
@@ -100,7 +111,7 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
         words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
-            self._forget()
+            self._keep([w for w in words if w in self.known])
         new = [w for w in words if w not in self.known]
         if new:
             self._learn(new)

@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from faresight.llm._tables import in_small_batches
 from faresight.llm._bytes import flat, slices
 
 # Labelled documents that each language is learned from, at most.
@@ -68,7 +70,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lang
     Of each language, the ``sample`` documents whose ids have the least hashes
     are read, whole; trigrams are counted on the cluster.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    labelled = in_small_batches(labelled).where("lang is not null and text is not null").select("doc_id", "lang", "text")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = labelled.select("doc_id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
 
@@ -133,13 +135,14 @@ def mixtures(likely: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
     return shares
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The languages of every row in ``docs`` (``doc_id``, ``text``, and the columns to ``carry``).
+def identify_languages(docs: DataFrame, model: LanguageModel, carry: bool = False) -> DataFrame:
+    """The languages of every row in ``docs`` (``doc_id``, ``text``, any others).
 
     Returns ``doc_id``, ``lang_pred`` (the language with the largest share),
     ``score`` (that share), ``languages`` (all languages let in with their
     shares), ``unknown`` (the share of words that no language explains better
-    than chance) and ``carried``, a struct.  A text that is null or has no
+    than chance) and, to ``carry`` the documents on, ``text`` and ``row``, a
+    struct of their other columns.  A text that is null or has no
     letters is ``und`` with score 0, and so is every text if nothing was learned.
     """
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
@@ -166,10 +169,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: tuple[str,
                 mixed = pa.MapArray.from_arrays(ends, names.take(pa.array(np.nonzero(which)[1])), pa.array(shares[which]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), names.take(pa.array(best)), pa.array(np.clip(score, 0, 1)), mixed,
-                     pa.array(np.where(known, unknown, 1.0)), rows.column("carried")],
-                    names=["doc_id", "lang_pred", "score", "languages", "unknown", "carried"])
+                     pa.array(np.where(known, unknown, 1.0)), *rows.columns[1:][:2 * carry]],
+                    names=["doc_id", "lang_pred", "score", "languages", "unknown", *["text", "row"][:2 * carry]])
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                         F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in carry]).alias("carried"))
-    return packed.mapInArrow(identify, "doc_id long, lang_pred string, score double, languages map<string, double>, "
-                                       f"unknown double, carried {packed.schema['carried'].dataType.simpleString()}")
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    packed = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[rest][:carry])
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, languages map<string, double>, unknown double")
+    return packed.mapInArrow(identify, StructType(schema.fields + packed.schema.fields[1:][:2 * carry]))

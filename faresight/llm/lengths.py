@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import slices
-from faresight.llm._tables import running_totals, stored
-from faresight.llm.encode import encoder
+from faresight.llm._tables import in_small_batches, running_totals, stored
+from faresight.llm.encode import ENCODED_BYTES, encoder
 
 # Lengths summed together before the sums are put in order.
 _PART = 1024
@@ -28,11 +28,11 @@ def length_histogram(docs: DataFrame, tokenizer: str, end_id: int | None = None)
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer, end_id)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", ENCODED_BYTES):
                 length, n = np.unique(np.diff(encode.encode(rows.column("text"))[1]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(length), pa.array(n)], names=["length", "documents"])
 
-    return (docs.select("text").mapInArrow(lengths, "length long, documents long")
+    return (in_small_batches(docs).select("text").mapInArrow(lengths, "length long, documents long")
             .groupBy("length").agg(F.sum("documents").alias("documents")))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import SubstringHashes, flat, mix, slices
-from faresight.llm._tables import sized, stored
+from faresight.llm._tables import in_small_batches, sized, stored
 from faresight.llm.components import connected_components
 
 WORDS = 5
@@ -129,7 +129,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, threshold: float
     has a null ``class_id``.
     """
     bands, rows = bands_and_rows(threshold, recall)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, words, bands, rows),
                                     "doc_id long, name_a long, name_b long, bands array<long>, sketch binary"), "near-signatures")
     names = ["name_a", "name_b"]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faresight.llm._tables import stored
+from faresight.llm._tables import in_small_batches, stored
 
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 1024
@@ -69,7 +69,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     packed = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
               .groupBy("size", "block").applyInArrow(_block, "size int, asked binary, queries binary")
               .join(shards, "size").withColumn("shard", F.explode("shards")).drop("shards"))
-    found = index.join(packed, ["size", "shard"]).mapInArrow(
+    found = in_small_batches(index).join(packed, ["size", "shard"]).mapInArrow(
         lambda batches: _found(batches, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

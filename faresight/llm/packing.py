@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import slices
-from faresight.llm.encode import encoder
+from faresight.llm._tables import in_small_batches
+from faresight.llm.encode import ENCODED_BYTES, encoder
 
 # Examples among which the next one is chosen.
 POOL = 2048
@@ -65,7 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int | None = None, l
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encode = encoder(tokenizer, end_id)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", ENCODED_BYTES):
                 ids, at = encode.encode(rows.column("text"))
                 for k, doc in enumerate(rows.column("doc_id").to_pylist()):
                     own = ids[at[k]:at[k + 1]]
@@ -73,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int | None = None, l
                         cut = own[start:start + min(limits.tokens, limits.loss_tokens)]
                         yield Piece(doc, start, len(own), cut, len(cut))
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(lambda batches: _rows(_packed(pieces(batches), limits, True)), _PIECES))
 
 
@@ -87,7 +88,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
                 if ids:
                     yield Piece(doc, 0, len(ids), np.array(ids, "<u4"), loss or 0)
 
-    return (examples.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<long>").alias("ids"),
+    return (in_small_batches(examples).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<long>").alias("ids"),
                             F.col("loss_tokens").cast("long").alias("loss_tokens"))
             .mapInArrow(lambda batches: _rows(_packed(pieces(batches), limits, False)), _PIECES))
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import SubstringHashes, flat, mix, slices, sliding_minimum
-from faresight.llm._tables import row_key, sized, stored
+from faresight.llm._tables import in_small_batches, row_key, sized, stored
 
 MIN_BYTES = 400
 _ANCHOR_BYTES = 32
@@ -49,7 +49,7 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     so its text goes if it is long enough.  Cuts may fall inside a character,
     which is why ``kept`` is binary.
     """
-    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    keyed = in_small_batches(docs).select(row_key("doc_id", "text").alias("key"), "text")
     cells = keyed.mapInArrow(lambda batches: _cells(batches, min_bytes), _CELLS)
     shared = _repeated(cells, "shared")
     hits = stored(cells.join(shared, "shared", "left_semi"), "repeat-cells")

@@ -26,9 +26,9 @@ _KEY = "row key of the step"
 def in_known_languages(docs: DataFrame, most_unknown: float = MOST_UNKNOWN) -> DataFrame:
     """Documents in the languages that the labelled ones among them are in.
     Texts without letters go, and texts of mostly unknown words."""
-    found = identify_languages(docs, learn_languages(docs), carry=tuple(docs.columns))
+    found = identify_languages(docs, learn_languages(docs), carry=True)
     return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("unknown") <= most_unknown))
-            .select(*[F.col(f"carried.`{c}`") for c in docs.columns]))
+            .select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

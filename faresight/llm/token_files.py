@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import slices
-from faresight.llm._tables import running_totals
-from faresight.llm.encode import encoder, ids_crc32
+from faresight.llm._tables import in_small_batches, running_totals
+from faresight.llm.encode import ENCODED_BYTES, encoder, ids_crc32
 
 # A segment is closed by the document that brings it to this many tokens.
 SEGMENT_TOKENS = 1 << 18
@@ -92,7 +92,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int | N
     Documents are ordered by ``doc_id``, null first, and rows that repeat an id
     follow each other.  A null text counts as empty and holds only ``end_id``.
     """
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange(F.col("doc_id").asc_nulls_first())
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
      .mapInArrow(lambda batches: _segments(batches, tokenizer, end_id), _SEGMENTS)
@@ -109,7 +109,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
 def document_digests(segments: DataFrame) -> DataFrame:
     """Per document of a token file: ``doc_id``, ``start`` (tokens of all
     documents before it), ``n_tokens`` and ``ids_crc32``, from the stored codes."""
-    return (segments.select("start", "doc_ids", "doc_tokens", "codes")
+    return (in_small_batches(segments).select("start", "doc_ids", "doc_tokens", "codes")
             .mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
@@ -123,7 +123,7 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int | N
             "codes": encode_codes(np.concatenate(ids))}], schema=_ARROW)
 
     for batch in batches:
-        for rows in slices(batch, "text"):
+        for rows in slices(batch, "text", ENCODED_BYTES):
             found, at = encode.encode(rows.column("text"))
             for k, doc in enumerate(rows.column("doc_id").to_pylist()):
                 docs.append(doc)
