@@ -1,13 +1,15 @@
 """Command line: run a job over a data folder.
 
     spark-submit --py-files faresight.zip -m faresight refresh /data/taxi
-    python -m faresight report monthly /data/taxi --out /shared/reports
+    python -m faresight --out /shared/reports report monthly /data/taxi
     python -m faresight job hourly_tip_stats /data/taxi --show 20
 
 ``refresh`` ingests, stages, computes the three default reports, writes their
 CSV files and publishes their records.  ``report`` runs one report with its
 file and records.  ``job`` runs any job of ``faresight.jobs`` by name and
-shows or counts its rows.  ``--checkpoint-dir`` names the shared folder for
+shows or counts its rows.  ``--out`` names a lasting folder for staged tables,
+reports, CSV files and the store: a rerun reuses what is complete there, and
+``refresh --force`` rebuilds it.  ``--checkpoint-dir`` names the shared folder for
 written tables when the session does not already name one.
 """
 
@@ -18,6 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from faresight.jobs._inputs import RUN_DIR
 from faresight.jobs import daily, hourly, monthly, quality, serving, streams, trips
 
 REPORTS = {
@@ -43,9 +46,11 @@ def _jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="faresight", description=__doc__.split("\n\n")[0])
     parser.add_argument("--checkpoint-dir", help="shared folder for written tables, if the session names none")
+    parser.add_argument("--out", help="lasting folder for everything that is written")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="ingest, build, write and publish the three reports")
     refresh.add_argument("folder")
+    refresh.add_argument("--force", action="store_true", help="rebuild and publish again what is complete")
     report = sub.add_parser("report", help="one report with its CSV file and records")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("folder")
@@ -58,8 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"faresight-{args.command}").getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.out:
+        spark.conf.set(RUN_DIR, args.out)
     if args.command == "refresh":
-        serving.refresh_all_reports(spark, args.folder).show(truncate=False)
+        serving.refresh_all_reports(spark, args.folder, force=args.force).show(truncate=False)
     elif args.command == "report":
         df = REPORTS[args.name](spark, args.folder)
         print(f"{args.name}: {df.count()} rows")

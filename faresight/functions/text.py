@@ -2,7 +2,7 @@
 
 * ``format_decimal``: at most N decimals, rounded half-even on the double's
   exact value, no trailing zeros and no bare point (``0.155``, ``12``,
-  ``0``); infinities print as ``∞`` and ``-∞``.  This is Java's
+  ``0``, never ``-0``); infinities print as ``∞`` and ``-∞``.  This is Java's
   ``DecimalFormat`` through Spark's ``format_number`` with a pattern, so it
   stays inside generated code.
 * ``double_text``: the double's shortest decimal text with at least one
@@ -28,7 +28,8 @@ def decimal_pattern(digits: int) -> str:
 
 
 def format_decimal(value: Column | str, digits: int) -> Column:
-    return F.call_function("format_number", _c(value), F.lit(decimal_pattern(digits)))
+    text = F.call_function("format_number", _c(value), F.lit(decimal_pattern(digits)))
+    return F.when(text == "-0", "0").otherwise(text)
 
 
 def double_text(value: Column | str) -> Column:

@@ -20,6 +20,9 @@ from faresight.workspace import new_run_dir, path_exists
 ZONES_TABLE = "taxi_zones"
 STORE_TABLE = "serving_store"
 
+# Session setting: where jobs keep their tables from run to run.
+RUN_DIR = "faresight.run.dir"
+
 
 def trip_sources(folder: str, period: StudyPeriod = DEFAULT_PERIOD) -> dict[str, str]:
     return monthly_sources(folder, period=period)
@@ -49,4 +52,7 @@ def store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_layout(spark: SparkSession, job: str) -> RunLayout:
-    return RunLayout(new_run_dir(spark, job))
+    """A job's run folder: lasting under the folder that the session sets in
+    ``faresight.run.dir``, where a rerun finds what is complete, else new."""
+    lasting = spark.conf.get(RUN_DIR, None)
+    return RunLayout(f"{lasting.rstrip('/')}/{job}" if lasting else new_run_dir(spark, job))

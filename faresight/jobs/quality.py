@@ -12,10 +12,9 @@ from faresight.sources.trips import TRIP_COLUMN_NAMES
 
 def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean table and the quarantine (one row per trip and failed
-    check) from a single checked table; returns the quarantine."""
+    check), each straight from the feed; returns the quarantine."""
     layout = _inputs.run_layout(spark, "quarantine_trips")
     checked = quality.with_failed_checks(_inputs.trips(spark, folder, with_source=True))
-    checked = stage_table(spark, checked, f"{layout.root}/checked")
     clean, quarantined = quality.split_checked(checked)
     stage_table(spark, clean.select(*TRIP_COLUMN_NAMES), f"{layout.root}/clean_trips")
     return stage_table(spark, quarantined, f"{layout.root}/quarantine")

@@ -126,11 +126,11 @@ def republish_hourly_records_clean(spark: SparkSession, folder: str) -> DataFram
 
 # --- end-to-end runs --------------------------------------------------------------
 
-def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_all_reports(spark: SparkSession, folder: str, *, force: bool = False) -> DataFrame:
     """Ingest, stage, build the three default reports, write their files and
     publish their records; one summary row per report."""
     return _refresh_all(spark, _inputs.run_layout(spark, "refresh_all_reports"), _inputs.trip_sources(folder),
-                        _inputs.zone_lookup(spark, folder), _inputs.store_snapshot(spark, folder))
+                        _inputs.zone_lookup(spark, folder), _inputs.store_snapshot(spark, folder), force=force)
 
 
 def incremental_month_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,10 +33,9 @@ def active_zones_per_hour(hourly_input: DataFrame, lg_entries: int = THETA_LG_NO
 def top_destinations_estimate(destination_input: DataFrame, k: int = TOP_DESTINATIONS,
                               tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Per drop-off day, up to k destinations ranked by estimated trips, the
-    lower zone id first on equal estimates.  The sketch is asked for more
-    than k items so equal estimates at place k are ordered by id here."""
-    fetch = max(4 * k, 20)
-    sketch = F.expr(f"approx_top_k(DOLocationID, {fetch}, {tracked})")
+    lower zone id first on equal estimates.  The sketch is asked for all items
+    it tracks, as any of them may share the estimate at place k."""
+    sketch = F.expr(f"approx_top_k(DOLocationID, {tracked}, {tracked})")
     per_day = (destination_input.groupBy(day_of("tpep_dropoff_datetime").alias("day"))
                .agg(sketch.alias("items")))
     ordered = F.array_sort(

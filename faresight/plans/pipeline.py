@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from faresight.sinks.records import daily_records, hourly_records, monthly_recor
 from faresight.sinks.store import VersionedStore
 from faresight.sources.trips import ingest_monthly_trips, read_merged_trips
 from faresight.sources.zones import ZoneLookup
-from faresight.workspace import is_complete
+from faresight.workspace import is_complete, list_subdirs
 
 
 @dataclass(frozen=True)
@@ -117,20 +118,22 @@ def run_report(spark: SparkSession, layout: RunLayout, spec: ReportSpec, trips:
     records = spec.records(report)
     published = None
     if store is not None:
-        published = (store.publish(records) if store_version is None
+        # A rebuilt report must reach the store even if its step was published before.
+        published = (store.publish(records) if store_version is None or force
                      else store.publish_step(records, store_version))
     return ReportRun(spec.name, report.orderBy(*spec.order()), csv_path, records, published)
 
 
 def refresh_all_reports(spark: SparkSession, layout: RunLayout, sources: Mapping[str, str],
                         lookup: ZoneLookup, store_snapshot: DataFrame,
-                        period: StudyPeriod = DEFAULT_PERIOD) -> DataFrame:
+                        period: StudyPeriod = DEFAULT_PERIOD, *, force: bool = False) -> DataFrame:
     """Ingest, then the monthly, hourly and daily reports with all their
     steps.  Returns ``(report, csv_rows, records)`` per report.
 
     Store versions are fixed per step (0 snapshot, 1 monthly, 2 hourly,
-    3 daily), so a restart republishes nothing twice."""
-    trips = ingest_monthly_trips(spark, sources, layout.merged)
+    3 daily), so a restart republishes nothing twice.  ``force`` rebuilds all
+    tables and publishes the results as new versions."""
+    trips = ingest_monthly_trips(spark, sources, layout.merged, force=force)
     store = VersionedStore(spark, layout.store)
     if 0 not in store.versions():
         store.initialise(store_snapshot)
@@ -139,7 +142,7 @@ def refresh_all_reports(spark: SparkSession, layout: RunLayout, sources: Mapping
              ("daily", daily_spec(lookup, Profile.CORE, period))]
     rows = []
     for version, (label, spec) in enumerate(specs, start=1):
-        run = run_report(spark, layout, spec, trips, store=store, store_version=version)
+        run = run_report(spark, layout, spec, trips, store=store, store_version=version, force=force)
         rows.append((label, run.report.count(), run.records.count()))
     return spark.createDataFrame(rows, "report string, csv_rows bigint, records bigint")
 
@@ -148,6 +151,18 @@ def refresh_all_reports(spark: SparkSession, layout: RunLayout, sources: Mapping
 # incremental refresh
 
 
+def _refreshed(spark: SparkSession, layout: RunLayout, name: str, tag: str) -> tuple[str, str]:
+    """The report to start from, and a name for its next state: refreshes are
+    numbered, and one that is repeated gets the same names again."""
+    found = [d.split("@", 1)[1].split("-", 1) for d in list_subdirs(spark, f"{layout.root}/reports")
+             if d.startswith(f"{name}@") and is_complete(spark, layout.report(d))]
+    earlier = sorted((int(number), own) for number, own in found)
+    if earlier and earlier[-1][1] == tag:
+        earlier.pop()
+    base = f"{name}@{earlier[-1][0]:04d}-{earlier[-1][1]}" if earlier else name
+    return base, f"{(earlier[-1][0] if earlier else 0) + 1:04d}-{tag}"
+
+
 def _replace_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return old.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
 
@@ -157,7 +172,8 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     """Merge newly arrived monthly files into the run's merged trip table and
     refresh only the months and days their drop-offs touch.
 
-    The monthly and daily reports of ``layout`` must exist.  A file already
+    The monthly and daily reports of ``layout`` must exist; a refresh starts
+    from the one before it.  A file already
     merged completely is not merged again.  The affected months and days
     are a small key table; the recomputation reads only trips semi-joined to
     it, the reports replace just those rows (as new complete versions), the
@@ -169,6 +185,11 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     trips = read_merged_trips(spark, layout.merged)
     dropoff = F.col("tpep_dropoff_datetime")
     in_period = new_trips.where(period.contains(dropoff))
+    # Whole months around the new drop-offs: a plain range that reaches the scan.
+    first, last = in_period.agg(F.min(F.trunc(dropoff, "month")), F.max(F.last_day(dropoff))).first()
+    if first is not None:
+        trips = trips.where((dropoff >= F.lit(first).cast("timestamp_ntz"))
+                            & (dropoff < F.lit(last + timedelta(days=1)).cast("timestamp_ntz")))
     months = in_period.select(F.year(dropoff).alias("_y"), F.month(dropoff).alias("_m")).distinct()
     days = in_period.select(day_of(dropoff).alias("_d")).distinct()
 
@@ -182,11 +203,12 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     m_input = tip_input(trips, period)
     m_input = m_input.join(F.broadcast(months), (F.year(dropoff) == F.col("_y")) & (F.month(dropoff) == F.col("_m")),
                            "left_semi")
+    m_base, m_next = _refreshed(spark, layout, m_spec.name, tag)
     m_new = stage_table(spark, monthly.monthly_tip_report(m_input, Profile.CORE),
-                        layout.report(f"{m_spec.name}-changed@{tag}"))
-    m_old = spark.read.parquet(layout.report(m_spec.name))
+                        layout.report(f"{m_spec.name}-changed@{m_next}"))
+    m_old = spark.read.parquet(layout.report(m_base))
     m_report = stage_table(spark, _replace_rows(m_old, m_new, ["year", "month"]),
-                           layout.report(f"{m_spec.name}@{tag}"))
+                           layout.report(f"{m_spec.name}@{m_next}"))
     write_sorted_csv(m_report, layout.csv(m_spec.name), m_spec.order())
     store.publish(monthly_records(m_new))
 
@@ -194,10 +216,11 @@ def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_source
     d_spec = daily_spec(lookup, Profile.CORE, period)
     d_input = destination_input(trips, period)
     d_input = d_input.join(F.broadcast(days), day_of(dropoff) == F.col("_d"), "left_semi")
+    d_base, d_next = _refreshed(spark, layout, d_spec.name, tag)
     d_new = stage_table(spark, daily.daily_destinations_report(d_input, lookup, Profile.CORE),
-                        layout.report(f"{d_spec.name}-changed@{tag}"))
-    d_old = spark.read.parquet(layout.report(d_spec.name))
-    d_report = stage_table(spark, _replace_rows(d_old, d_new, ["day"]), layout.report(f"{d_spec.name}@{tag}"))
+                        layout.report(f"{d_spec.name}-changed@{d_next}"))
+    d_old = spark.read.parquet(layout.report(d_base))
+    d_report = stage_table(spark, _replace_rows(d_old, d_new, ["day"]), layout.report(f"{d_spec.name}@{d_next}"))
     write_sorted_csv(d_report, layout.csv(d_spec.name), d_spec.order())
     store.publish(daily_records(d_new))
     return m_report.orderBy(*m_spec.order())

@@ -12,7 +12,7 @@ see half of one.
   stale fields; other keys are untouched.
 
 Both are one anti join of the store against the published keys plus a
-union.  The keys (one report's records, bounded by its calendar keys) are
+union; the store holds each field once since its first version.  The keys (one report's records, bounded by its calendar keys) are
 counted first and broadcast when there are at most ``BROADCAST_MAX_KEYS``,
 so the store is never shuffled and a key holding many fields cannot skew
 a task; a larger record set falls back to a shuffle join.
@@ -49,14 +49,14 @@ def normalise_store(store: DataFrame) -> DataFrame:
 
 def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
     new = records.select(*RECORD_COLUMNS)
-    kept = normalise_store(store).join(_bounded_broadcast(new.select(*KEY)), KEY, "left_anti")
+    kept = store.select(*RECORD_COLUMNS).join(_bounded_broadcast(new.select(*KEY)), KEY, "left_anti")
     return kept.unionByName(new)
 
 
 def replace_keys(store: DataFrame, records: DataFrame) -> DataFrame:
     new = records.select(*RECORD_COLUMNS)
     keys = _bounded_broadcast(new.select("hash_key").distinct())
-    kept = normalise_store(store).join(keys, "hash_key", "left_anti")
+    kept = store.select(*RECORD_COLUMNS).join(keys, "hash_key", "left_anti")
     return kept.unionByName(new)
 
 

@@ -20,7 +20,9 @@ For every arrived file ``foreachBatch``:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ from faresight.workspace import is_complete, path_exists
 # The stream only needs file paths; one nullable column keeps the source valid.
 _ARRIVAL_SCHEMA = T.StructType([T.StructField("tpep_pickup_datetime", T.TimestampNTZType(), True)])
 
+# Monthly files may keep their timestamps, so none is too old to be ingested.
+_MAX_FILE_AGE = "36500d"
+
 REJECTION_SCHEMA = "source_table string, path string, problems string"
 
 
@@ -42,6 +47,12 @@ def source_name(path: str) -> str:
     return name[: -len(".parquet")] if name.endswith(".parquet") else name
 
 
+def partition_name(path: str) -> str:
+    """A name for one file's partition; files of equal name in different
+    folders are different files."""
+    return f"{source_name(path)}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,7 +75,7 @@ def _commit_folder(spark: SparkSession, df: DataFrame, root: str, final: str) ->
 def ingest_file(spark: SparkSession, path: str, target: str, rejections: str) -> bool:
     """Append one arrived file to the merged table (or record its rejection)."""
     name = source_name(path)
-    partition = merged_partition_path(target, name)
+    partition = merged_partition_path(target, partition_name(path))
     if is_complete(spark, partition):
         return True
     raw = spark.read.parquet(path)
@@ -73,14 +84,14 @@ def ingest_file(spark: SparkSession, path: str, target: str, rejections: str) ->
         _commit_folder(spark, reconcile(raw), target, partition)
         return True
     record = spark.createDataFrame([(name, path, "; ".join(check.problems))], REJECTION_SCHEMA)
-    _commit_folder(spark, record, rejections, f"{rejections.rstrip('/')}/{SOURCE_COLUMN}={name}")
+    _commit_folder(spark, record, rejections, f"{rejections.rstrip('/')}/file={partition_name(path)}")
     return False
 
 
 def arrived_files(batch: DataFrame) -> list[str]:
     """Paths of the files in one micro-batch (metadata only; at most
-    ``maxFilesPerTrigger`` names)."""
-    return sorted(r[0] for r in batch.select("path").distinct().collect())
+    ``maxFilesPerTrigger`` names), without the escapes of a URI."""
+    return sorted(unquote(r[0]) for r in batch.select("path").distinct().collect())
 
 
 def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejections: str, checkpoint: str, *,
@@ -92,6 +103,7 @@ def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejectio
             ingest_file(df.sparkSession, path, target, rejections)
 
     stream = (spark.readStream.schema(_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", _MAX_FILE_AGE)
               .parquet(landing).select(F.col("_metadata.file_path").alias("path")))
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -101,12 +113,12 @@ def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejectio
 def rejected_files(spark: SparkSession, rejections: str) -> DataFrame:
     if not path_exists(spark, rejections):
         return spark.createDataFrame([], REJECTION_SCHEMA)
-    return spark.read.schema(REJECTION_SCHEMA).parquet(rejections)
+    return spark.read.schema(REJECTION_SCHEMA).parquet(rejections).select("source_table", "path", "problems")
 
 
 def merged_trip_stream(spark: SparkSession, target: str, files_per_trigger: int | None = None) -> DataFrame:
     """The merged trip table as a stream of its committed partitions."""
-    reader = spark.readStream.schema(TRIP_SCHEMA)
+    reader = spark.readStream.schema(TRIP_SCHEMA).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(target).select(*TRIP_SCHEMA.fieldNames())

@@ -85,7 +85,15 @@ class VersionedTable:
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool):
-    writer = (query_df.writeStream.outputMode("update").foreachBatch(handler)
+    def once(batch: DataFrame, epoch_id: int) -> None:
+        """Handlers read a batch several times; it is computed once."""
+        batch.persist()
+        try:
+            handler(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (query_df.writeStream.outputMode("update").foreachBatch(once)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -7,22 +7,12 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["yellow_2021_12", "yellow_2022_01", "yellow_2022_02", "taxi_zones", "serving_store"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
+from helpers import data_root
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,70 +42,3 @@ def mid_dir() -> str:
 @pytest.fixture()
 def tmp_dir(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _frame_rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for row in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v) for v in row))
-    return out
-
-
-def _sort_key(row: tuple):
-    key = []
-    for v in row:
-        if isinstance(v, float):
-            key.append((2, round(v, 6) if math.isfinite(v) else str(v)))
-        elif v is None:
-            key.append((0, ""))
-        else:
-            key.append((1, str(v)))
-    return key
-
-
-def _same(a, b, rel: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        fa, fb = float(a), float(b)
-        if math.isinf(fa) or math.isinf(fb):
-            return fa == fb
-        return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-12)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
-    return a == b
-
-
-def assert_matches_sql(df, sql: str, folder: str, rel: float = 1e-9) -> None:
-    """The Spark result equals the DuckDB statement's, ignoring row order."""
-    con = duck(folder)
-    expected = con.execute(sql).df()
-    actual = df.toPandas()
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a = sorted(_frame_rows(actual), key=_sort_key)
-    e = sorted(_frame_rows(expected), key=_sort_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for i, (ra, re) in enumerate(zip(a, e)):
-        for col, x, y in zip(actual.columns, ra, re):
-            assert _same(x, y, rel), f"row {i} column {col}: {x!r} != {y!r}\n{ra}\n{re}"

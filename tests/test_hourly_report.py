@@ -13,7 +13,7 @@ from faresight.jobs import _inputs, hourly as hourly_jobs
 from faresight.operators.prepare import hourly_input
 from faresight.plans import hourly
 
-from conftest import data_root, duck
+from helpers import data_root, duck
 
 HOURLY_LONG_DUCKDB = """
 WITH trips AS (

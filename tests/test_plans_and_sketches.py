@@ -14,7 +14,7 @@ from faresight.operators.prepare import destination_input, hourly_input, tip_inp
 from faresight.operators.ranking import rank_destinations
 from faresight.plans import daily, hourly, monthly
 
-from conftest import data_root
+from helpers import data_root
 
 
 def _plan(df) -> str:

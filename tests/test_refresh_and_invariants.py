@@ -103,3 +103,24 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, small_dir):
                     assert abs(x - y) <= 1e-12 * max(1.0, abs(x))
                 else:
                     assert x == y
+
+
+def test_a_second_refresh_starts_from_the_first(spark, small_dir, tmp_dir):
+    sources = monthly_sources(small_dir)
+    names = sorted(sources)
+    layout = RunLayout(os.path.join(tmp_dir, "run"))
+    lookup = _inputs.zone_lookup(spark, small_dir)
+    store = VersionedStore(spark, layout.store)
+    store.initialise(_inputs.store_snapshot(spark, small_dir))
+    trips = ingest_monthly_trips(spark, {names[0]: sources[names[0]]}, layout.merged)
+    run_report(spark, layout, monthly_spec(), trips, store=store)
+    run_report(spark, layout, daily_spec(lookup), trips, store=store)
+    for name in names[1:]:
+        refreshed = incremental_month_refresh(spark, layout, {name: sources[name]}, lookup)
+
+    every = read_trips(spark, sources)
+    assert _rows(refreshed) == _rows(monthly.monthly_tip_report(tip_input(every), Profile.CORE))
+    days = daily.daily_destinations_report(destination_input(every), lookup)
+    stored = {(r[0], r[1]): r[2] for r in store.read().collect()}
+    for record in daily_spec(lookup).records(days).collect():
+        assert stored[record["hash_key"], record["field"]] == record["value"]

@@ -199,3 +199,10 @@ def test_empty_input_gives_no_rows_with_full_schema(spark):
     report = hourly.hourly_activity_report(hourly_input(empty))
     assert report.count() == 0 and len(report.columns) == 269
     assert monthly.monthly_tip_report(tip_input(empty)).count() == 0
+
+
+def test_a_mean_of_almost_zero_has_no_sign(spark):
+    from faresight.functions.text import format_decimal
+
+    values = spark.createDataFrame([(-1e-17,), (-0.5,), (None,)], "x double")
+    assert [r[0] for r in values.select(format_decimal("x", 4)).collect()] == ["0", "-0.5", None]

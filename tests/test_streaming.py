@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 from faresight.jobs import _inputs
 from faresight.operators import aggregates as agg
@@ -83,3 +84,23 @@ def test_streams_resume_and_match_batch(spark, small_dir, tmp_dir):
     assert len(monthly.versions()) <= 2 + 1   # own old versions are pruned; one may remain from the first run
     expected_top = daily.top_destinations_per_day(destination_input(batch_trips), lookup)
     _close_rows(_rows(top.read()), _rows(expected_top))
+
+
+def test_old_equal_and_spaced_file_names_all_arrive(spark, small_dir, tmp_path):
+    """A file with an old timestamp, two files of one name and a path with a
+    space are each ingested once."""
+    landing, target = tmp_path / "land ing", str(tmp_path / "merged")
+    rejected, checkpoint = str(tmp_path / "rejected"), str(tmp_path / "checkpoint")
+    expected = 0
+    for age_days, month in ((0, "2022_02"), (30, "2021_12"), (2, "2022_01")):
+        folder = landing / month
+        folder.mkdir(parents=True)
+        file = folder / "part-0.parquet"
+        shutil.copyfile(f"{small_dir}/yellow_{month}.parquet", file)
+        then = time.time() - age_days * 86400
+        os.utime(file, (then, then))
+        expected += spark.read.parquet(str(file)).count()
+        query = ingest.start_ingest_stream(spark, f"{landing}/*", target, rejected, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+    assert ingest.read_merged_trips(spark, target).count() == expected
