@@ -8,6 +8,7 @@ word or position.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)            # odd, so it has an inverse
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SYMBOLS = np.random.Generator(np.random.PCG64(20_240_229)).integers(
     0, 1 << 64, 256, dtype=np.uint64, endpoint=False)
+_LIBC = ctypes.CDLL(None)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -35,6 +37,15 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    _give_back()
+
+
+def _give_back() -> None:
+    """Return freed memory to the system.  Spark keeps idle Python workers, and
+    each would go on holding as much as its largest batch took."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
