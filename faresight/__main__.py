@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from faresight.jobs._inputs import RUN_DIR
-from faresight.jobs import daily, hourly, monthly, quality, serving, streams, trips
+from faresight.jobs import daily, hourly, monthly, planning, quality, serving, streams, trips
 
 REPORTS = {
     "monthly": monthly.monthly_tip_report,
@@ -35,7 +35,7 @@ REPORTS = {
 
 def _jobs() -> dict:
     found = {}
-    for module in (trips, monthly, hourly, daily, serving, quality, streams):
+    for module in (trips, monthly, hourly, daily, planning, serving, quality, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

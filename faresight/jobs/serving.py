@@ -13,7 +13,7 @@ from faresight.plans.pipeline import daily_spec, monthly_spec, refresh_all_repor
 from faresight.plans.pipeline import run_report, upstream_cleaning_flow as _upstream
 from faresight.sinks.csv import csv_lines, write_sorted_csv
 from faresight.sinks.records import daily_records, hourly_records, monthly_records
-from faresight.sinks.store import VersionedStore
+from faresight.sinks.store import VersionedStore, audit
 from faresight.sources.trips import ingest_monthly_trips
 
 
@@ -150,6 +150,27 @@ def incremental_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _incremental(spark, layout, arriving, lookup)
 
 
+def forced_report_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all reports from all but the last month; once its file has arrived,
+    force a rebuild in the same run folder.  Returns the serving store after that."""
+    names = monthly_table_names(DEFAULT_PERIOD)
+    sources = _inputs.trip_sources(folder)
+    layout = _inputs.run_layout(spark, "forced_report_rebuild")
+    lookup, snapshot = _inputs.zone_lookup(spark, folder), _inputs.store_snapshot(spark, folder)
+    _refresh_all(spark, layout, {n: sources[n] for n in names[:-1]}, lookup, snapshot)
+    _refresh_all(spark, layout, sources, lookup, snapshot, force=True)
+    return VersionedStore(spark, layout.store).read()
+
+
+def serving_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the serving store that are missing, outdated or in no current report."""
+    records = (monthly_kv_records(spark, folder).unionByName(hourly_kv_records(spark, folder))
+               .unionByName(daily_kv_records(spark, folder)))
+    layout = _inputs.run_layout(spark, "serving_store_audit")
+    # Written anew each time: an audit is about the reports as they are now.
+    return audit(_inputs.store_snapshot(spark, folder), stage_table(spark, records, f"{layout.root}/records", force=True))
+
+
 def upstream_cleaning_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the monthly files and stage the three report inputs."""
     return _upstream(spark, _inputs.run_layout(spark, "upstream_cleaning_flow"), _inputs.trip_sources(folder))

@@ -60,6 +60,31 @@ def replace_keys(store: DataFrame, records: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+# Fields whose values are long fractions: summed in another order, they differ
+# in the last digits.
+FRACTION_FIELDS = ("AvgTip", "StdDevTip")
+
+
+def audit(store: DataFrame, records: DataFrame) -> DataFrame:
+    """Every field on which a store and the records of the reports disagree.
+
+    ``status`` is ``missing`` (not stored), ``outdated`` (stored with another
+    value), ``leftover`` (stored under a published key, but in no record) or
+    ``unknown_key`` (stored under a key without records).  ``records`` are read
+    twice, so they should be a written table."""
+    stored = normalise_store(store).withColumnRenamed("value", "stored_value").withColumn("stored", F.lit(True))
+    expected = records.select(*RECORD_COLUMNS).withColumnRenamed("value", "report_value").withColumn("expected", F.lit(True))
+    keys = records.select("hash_key").distinct().withColumn("published", F.lit(True))
+    old, new = (F.col(c).try_cast("double") for c in ("stored_value", "report_value"))
+    close = F.col("field").isin(*FRACTION_FIELDS) & (F.abs(old - new) <= 1e-9 * F.greatest(F.abs(old), F.abs(new)))
+    same = F.col("stored_value").eqNullSafe(F.col("report_value")) | F.coalesce(close, F.lit(False))
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNotNull(), F.when(~same, "outdated"))
+              .when(F.col("published").isNotNull(), "leftover").otherwise("unknown_key"))
+    return (stored.join(expected, KEY, "full_outer").join(_bounded_broadcast(keys), "hash_key", "left")
+            .withColumn("status", status).where("status is not null")
+            .select(*KEY, "status", "stored_value", "report_value"))
+
+
 class VersionedStore:
     """A serving store kept as numbered complete versions under ``root``."""
 
@@ -161,5 +186,5 @@ def publish_to_redis(records: DataFrame, url: str, key_prefix: str = "") -> None
     publish_with_client(records, RedisClientFactory(url), key_prefix)
 
 
-__all__ = ["KEY", "normalise_store", "upsert", "replace_keys", "VersionedStore", "publish_with_client",
+__all__ = ["KEY", "normalise_store", "upsert", "replace_keys", "audit", "VersionedStore", "publish_with_client",
            "RedisClientFactory", "publish_to_redis"]

@@ -8,6 +8,7 @@ import datetime as dt
 import math
 import os
 from datetime import datetime
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -51,6 +52,8 @@ def _norm_value(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, Decimal):
+        return float(v)
     if hasattr(v, "item"):
         return v.item()
     return v
