@@ -156,7 +156,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: bool = Fals
                 if len(words) and model.languages:
                     logs = np.add.reduceat(model.logs[bucket], words)
                     top = logs.max(axis=1)
-                    shares = mixtures(np.exp(logs - top[:, None]), doc, len(text))
+                    # A word keeps some likelihood in every language, however long it is.
+                    shares = mixtures(np.exp(np.maximum(logs - top[:, None], -60)), doc, len(text))
                     chance = top < model.even * np.diff(np.append(words, len(bucket)))
                     held = np.bincount(doc, minlength=len(text))
                     unknown = np.where(held > 0, np.bincount(doc, chance, len(text)) / np.maximum(held, 1), 1.0)
