@@ -1,6 +1,6 @@
 """Benchmark items inside training documents, found by edit distance.
 
-Texts are compared as lower-case letters and digits with single spaces.  An
+Texts are compared as letters, all in one case, and digits with single spaces.  An
 item is found where a stretch of a document lies within ``edits`` (a share of
 the item's length) of it:
 
@@ -47,23 +47,73 @@ for _first, _last in ((48, 58), (97, 123), (128, 256)):
 _PLAIN[65:91] = _PLAIN[97:123]
 
 
-def plain(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _one_case() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each code point a row of the other two (0 if it stays as it is), and
+    what it becomes, as bytes and their number.
+
+    Letters become the lower case of their capitals, so those that share a
+    capital are equal: a final sigma and others, or a dotless i and others.
+    """
+    row, becomes = np.zeros(1 << 17, np.uint16), [b""]  # no letter beyond has cases
+    for code in range(128, len(row)):
+        if not 0xD800 <= code < 0xE000:
+            char = chr(code)
+            other = char.lower().upper().lower().replace("i\u0307", "i")
+            if other != char:
+                row[code] = len(becomes)
+                becomes.append(other.encode())
+    sizes = np.array([len(b) for b in becomes])
+    return row, np.array([list(b.ljust(sizes.max(), b"\0")) for b in becomes], np.uint8), sizes
+
+
+_CASED, _BECOMES, _BECOMES_BYTES = _one_case()
+
+
+def in_one_case(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """UTF-8 bytes with all letters beyond ASCII in one case, and where in
+    ``data`` the source of each byte starts and ends: the byte itself, or the
+    whole letter if that was changed."""
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code, valid = data[lead].astype(np.int64) & 0x7F >> size, lead + size <= len(data)
+    for k in range(1, 4):
+        byte = data.take(lead + k, mode="clip") if len(lead) else data[:0]
+        code = np.where(k < size, code << 6 | byte & 63, code)
+        valid &= (k >= size) | (byte & 0xC0 == 0x80)
+    row = np.where(valid & (code < len(_CASED)), _CASED[np.minimum(code, len(_CASED) - 1)], 0)
+    lead, size, row = lead[row > 0], size[row > 0], row[row > 0]
+    new = _BECOMES_BYTES[row]
+    count = np.ones(len(data), np.int64)
+    for k in range(1, 4):
+        count[lead[k < size] + k] = 0
+    count[lead] = new
+    start = np.repeat(np.arange(len(data)), count)
+    out, end = data[start], start + 1
+    place = lead + np.cumsum(new - size) - (new - size)
+    for k in range(_BECOMES.shape[1]):
+        some = k < new
+        out[place[some] + k] = _BECOMES[row[some], k]
+        end[place[some] + k] = (lead + size)[some]
+    return out, start, end
+
+
+def plain(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Normalised bytes of all texts, where each text starts in them, and where
-    each byte comes from."""
+    the source of each byte starts and ends."""
+    data, start, end = in_one_case(data)
     out = _PLAIN[data]
     keep = np.ones(len(out), bool)
     keep[1:] = (out[1:] != 32) | (out[:-1] != 32)
-    starts = at[:-1][np.diff(at) > 0]
-    keep[starts] = True
-    origin = np.flatnonzero(keep)
-    return out[origin], np.searchsorted(origin, at), origin
+    keep[np.searchsorted(start, at[:-1][np.diff(at) > 0])] = True
+    start, end = start[keep], end[keep]
+    return out[keep], np.searchsorted(start, at), start, end
 
 
 class Items:
     """The benchmark items of one pass, ready to be looked for."""
 
     def __init__(self, ids: list[int], texts: list[str], edits: float, recall: float):
-        data, at, _ = plain(*flat(pa.array(texts, pa.string())))
+        data, at, *_ = plain(*flat(pa.array(texts, pa.string())))
         strings = [bytes(data[a:b]).strip() for a, b in zip(at, at[1:])]
         kept = [k for k, s in enumerate(strings) if len(s) >= MIN_ITEM_BYTES]
         self.ids = np.array([ids[k] for k in kept], np.int64)
@@ -172,14 +222,14 @@ def _finder(items: Items):
         for batch in batches:
             for rows in slices(batch, "text") if len(items.ids) else []:
                 raw, raw_at = flat(rows.column("text"))
-                data, at, origin = plain(raw, raw_at)
+                data, at, first, last = plain(raw, raw_at)
                 if len(data) < items.piece:
                     continue
                 item, start = items.windows(data)
                 hit = items.candidates(data, item, start)
                 found = _verified(items, item[hit], start[hit], data, at)
                 doc = [f[0] for f in found]
-                spans = [(origin[a] - raw_at[d], origin[b - 1] + 1 - raw_at[d]) for d, _, a, b, _ in found]
+                spans = [(first[a] - raw_at[d], last[b - 1] - raw_at[d]) for d, _, a, b, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(items.ids[[f[1] for f in found]] if found else [], pa.int64()),
                      pa.array([s[0] for s in spans], pa.int64()), pa.array([s[1] for s in spans], pa.int64()),

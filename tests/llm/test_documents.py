@@ -105,6 +105,15 @@ def test_benchmark_items_with_edits(spark):
     assert without_benchmarks(_docs(spark, texts), benchmark).count() == len(texts) - len({d for d, _ in found})
 
 
+def test_benchmark_items_in_capitals(spark):
+    rng = random.Random(8)
+    items = [_words(rng, 30, letters) for letters in ("aàbcçdeéèêo", "абвгдежзий", "αβγδέςσήο", "aıißğşeöü", "aⱥbcdẞef")]
+    texts = [f"ȺİÉ {_words(rng, 20)}: {item.upper()}. Ⱥİ" for item in items] + [item.upper() for item in items]
+    rows = contaminations(_docs(spark, texts), spark.createDataFrame(enumerate(items), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(k, k % 5, 0) for k in range(10)]
+    assert all(texts[r.doc_id].encode()[r.start:r.end].decode() == items[r.item_id].upper() for r in rows)
+
+
 def test_languages(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstéu"}
