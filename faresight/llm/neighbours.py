@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by small-world graphs.
 
-Vectors are dealt into shards of bounded size.  Each shard gets a hierarchical
+Vectors are dealt into shards of bounded size and of similar lengths, as a much
+longer vector would drown the differences between the others.  Each shard gets a hierarchical
 navigable small-world graph: layer 0 links all of its vectors, every next layer
 a sixteenth of the one below, and a search walks greedily down the layers
 before it spreads out over layer 0.  A shard's graph is one row of flat arrays,
@@ -43,6 +44,13 @@ def _vectors(rows: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector")))
 
 
+def _scale(vector: Column) -> Column:
+    """The power of 16 that is nearest to a vector's length."""
+    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+    held = F.greatest(F.least(square, F.lit(1e300)), F.lit(1e-300))  # squares may leave the range of doubles
+    return F.round(F.ln(held) / (2 * math.log(16))).cast("long")
+
+
 def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """Index ``embeddings`` (``vec_id``, ``embedding``): one row per shard.
 
@@ -51,8 +59,12 @@ def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS) -> Da
     vector by its components counts.  Only vectors with equally many components
     are ever compared.
     """
-    shards = max(1, math.ceil(embeddings.count() / shard_vectors))
-    dealt = _vectors(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    rows = _vectors(embeddings)
+    shards = (rows.groupBy("size", _scale(F.col("vector")).alias("scale"))
+              .agg(F.ceil(F.count("*") / shard_vectors).alias("shards")))  # a row per scale
+    once = rows.groupBy("vec_id", "size").agg(F.min("vector").alias("vector")).withColumn("scale", _scale(F.col("vector")))
+    number = F.col("scale") * (1 << 32) + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
+    dealt = once.join(F.broadcast(shards), ["size", "scale"]).select("vec_id", "vector", "size", number.alias("shard"))
     return stored(dealt.groupBy("size", "shard").applyInArrow(_built, _INDEX), "vector-index")
 
 
@@ -90,7 +102,9 @@ def _block(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _levelled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors with one more component, which makes them equally long."""
+    """The vectors, scaled together into the range of single precision, with one
+    more component, which makes them equally long."""
+    vectors = vectors / np.abs(vectors).max()
     square = (vectors ** 2).sum(axis=1)
     return np.column_stack([vectors, np.sqrt(np.maximum(square.max() - square, 0))]).astype(np.float32)
 
@@ -208,7 +222,8 @@ def _found(batches, k: int):
             asked, queries = np.frombuffer(row["asked"], np.int64), np.frombuffer(row["queries"], np.float64).reshape(-1, size)
             layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row["layers"]]
             beam = max(BEAM, 2 * k + 2)
-            near = _descend(_levelled(vectors), layers, np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32), beam)
+            wanted = queries / np.abs(queries).max(axis=1, keepdims=True)
+            near = _descend(_levelled(vectors), layers, np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32), beam)
             which, column = np.nonzero(near >= 0)
             point = near[which, column]
             score = np.einsum("nd,nd->n", vectors[point], queries[which])

@@ -154,6 +154,25 @@ def test_vector_search(spark):
     assert search(build_index(table.limit(0)), table.limit(0), 10).count() == 0
 
 
+def test_vector_search_among_very_different_lengths(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[:3] *= 1e4
+    vectors[3:6] *= 1e25
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(100, (abs(vectors[100]) * 1e6).tolist())]  # the lesser one counts
+    vectors[100] = min(rows[100][1], rows[-1][1])
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in search(build_index(table), table.where("vec_id % 60 = 7"), 20).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for query in range(7, 6000, 60):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-score)[:20].tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_steps_keep_columns_and_take_odd_rows(spark):
     rng = random.Random(7)
     text, passage = _words(rng, 100), _words(rng, 90)
