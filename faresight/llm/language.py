@@ -51,10 +51,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     letter = _LETTER[data]
     held = np.zeros(len(data) + 2, np.uint32)
     held[1:-1] = np.where(letter, data, 0)
-    gram = held[:-2] << np.uint32(16) | held[1:-1] << np.uint32(8) | held[2:]
+    before, after = held[:-2].copy(), held[2:].copy()
+    some = np.diff(at) > 0
+    first = at[:-1][some]
+    before[first] = after[at[1:][some] - 1] = 0  # no trigram reaches into another text
+    gram = before << np.uint32(16) | held[1:-1] << np.uint32(8) | after
     starts = letter.copy()
     starts[1:] &= ~letter[:-1]
-    first = at[:-1][np.diff(at) > 0]
     starts[first] = letter[first]
     place = np.flatnonzero(letter)
     doc = np.repeat(np.arange(len(at) - 1), np.diff(at))[place]
@@ -96,12 +99,16 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lang
 
 def mixtures(likely: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
     """Each text's shares of languages, from every word's likelihoods (relative
-    to its likeliest language) and its text, in order."""
+    to its likeliest language) and its text, in order.
+
+    A text's shares don't depend on the other texts.  More languages are tried
+    for it until no number of them could gain any more.
+    """
     shares = np.zeros((texts, likely.shape[1]))
     if not len(doc):
         return shares
     first = np.flatnonzero(np.diff(doc, prepend=-1))
-    n = np.diff(np.append(first, len(doc)))
+    text, n = doc[first], np.diff(np.append(first, len(doc)))
     index = np.repeat(np.arange(len(first)), n)
 
     def fitted(own: np.ndarray, rounds: int) -> np.ndarray:
@@ -111,27 +118,31 @@ def mixtures(likely: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
             own = np.add.reduceat(part, first) / n[:, None]
         return own
 
-    def score(own: np.ndarray, size: int) -> np.ndarray:
-        fit = np.add.reduceat(np.log((likely * own[index]).sum(axis=1) + 1e-30), first)
-        return fit - size * np.log(n + 1)
+    def fit(own: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.log((likely * own[index]).sum(axis=1) + 1e-30), first)
 
     every = fitted(np.full((len(first), likely.shape[1]), 1 / likely.shape[1], np.float32), _ROUNDS)
     order = np.argsort(-every, axis=1, kind="stable")
-    best, value = None, None
+    # The likelihood is concave in the shares: its slopes at any shares limit
+    # what it can reach.  The last term is for rounding.
+    slopes = np.add.reduceat(likely / (likely * every[index]).sum(axis=1, keepdims=True), first) / n[:, None]
+    limit = fit(every) + n * np.log(slopes.max(axis=1)) + 1e-3 * n
+    value = np.full(len(first), -np.inf)
     for size in range(1, likely.shape[1] + 1):
+        able = limit - size * np.log(n + 1) > value
+        if not able.all():
+            likely = likely[able[index]]
+            text, n, every, order, limit, value = (x[able] for x in (text, n, every, order, limit, value))
+            if not len(n):
+                break
+            first, index = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
         allowed = np.zeros(every.shape, bool)
         np.put_along_axis(allowed, order[:, :size], True, axis=1)
         own = np.where(allowed, every + 1e-6, 0).astype(np.float32)
         own = fitted(own / own.sum(axis=1, keepdims=True), 0 if size == 1 else _ROUNDS // 2)
-        now = score(own, size)
-        if best is None:
-            best, value = own, now
-            continue
+        now = fit(own) - size * np.log(n + 1)
         better = now > value
-        if not better.any():
-            break
-        best, value = np.where(better[:, None], own, best), np.where(better, now, value)
-    shares[doc[first]] = best
+        shares[text[better]], value = own[better], np.where(better, now, value)
     return shares
 
 

@@ -11,7 +11,7 @@ import numpy as np
 
 from faresight.llm.components import connected_components
 from faresight.llm.decontaminate import contaminations
-from faresight.llm.language import identify_languages, learn_languages
+from faresight.llm.language import identify_languages, learn_languages, mixtures
 from faresight.llm.near_duplicates import bands_and_rows, near_duplicate_classes
 from faresight.llm.neighbours import build_index, search
 from faresight.llm.repeats import strip_repeats
@@ -132,6 +132,22 @@ def test_languages(spark):
     assert in_known_languages(mixed).count() == len(rows)
 
 
+def test_languages_do_not_depend_on_other_texts(spark):
+    rng = random.Random(10)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop"}
+    rows = [(k, _words(rng, 60, letters[lang]), lang, "x") for k, lang in enumerate(list(letters) * 20)]
+    model = learn_languages(spark.createDataFrame(rows, SCHEMA))
+    asked = _docs(spark, [_words(rng, 5, "".join(letters.values())) for _ in range(40)])
+    together, alone = ({r.doc_id: r[1:] for r in identify_languages(asked.repartition(n, "doc_id"), model).collect()} for n in (1, 40))
+    assert together == alone
+
+    likely = np.random.default_rng(11).uniform(size=(20_000, 6)).astype(np.float32) ** 12
+    likely /= likely.max(axis=1, keepdims=True)
+    doc = np.repeat(np.arange(500), 40)
+    shares = mixtures(likely, doc, 500)
+    assert all((mixtures(likely[doc == k], doc[doc == k] * 0, 1) == shares[k]).all() for k in range(500))
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
