@@ -13,6 +13,9 @@ the item's length) of it:
 3. Samples of those coordinates are compared; one equal sample makes a window a
    candidate.  Walks are repeated until the recall wanted is reached.
 4. Candidates are verified by their exact edit distance.
+
+Short items are found where a document holds them without edits, as whole words,
+or as whole lines if they have so few words that any text may hold them.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ EDITS = 0.08
 RECALL = 0.99
 # Items searched for at once; more take further passes over the documents.
 ITEMS_A_PASS = 20_000
-# Shorter items, after normalising, are too common as strings to tell a leak.
+# Shorter items, after normalising, are found without edits only.
 MIN_ITEM_BYTES = 40
+# Short items of fewer words are common in clean text: only a whole line tells a leak.
+MIN_ITEM_WORDS = 3
 
 _SAMPLES, _SAMPLE_SIZE = 32, 6
 # The least share of walks, measured on items with as many edits as allowed,
@@ -116,7 +121,16 @@ class Items:
         data, at, *_ = plain(*flat(pa.array(texts, pa.string())))
         strings = [bytes(data[a:b]).strip() for a, b in zip(at, at[1:])]
         kept = [k for k, s in enumerate(strings) if len(s) >= MIN_ITEM_BYTES]
-        self.ids = np.array([ids[k] for k in kept], np.int64)
+        short = [k for k, s in enumerate(strings) if 0 < len(s) < MIN_ITEM_BYTES]
+        self.ids = np.array([ids[k] for k in kept + short], np.int64)
+        self.short: dict[bytes, list[int]] = {}
+        for number, k in enumerate(short, len(kept)):
+            self.short.setdefault(strings[k], []).append(number)
+        self.short_names = {}
+        for size in {len(s) for s in self.short}:
+            own = [s for s in self.short if len(s) == size]
+            at = np.arange(len(own)) * size
+            self.short_names[size] = np.sort(SubstringHashes(np.frombuffer(b"".join(own), np.uint8)).of(at, at + size))
         self.strings = [strings[k] for k in kept]
         self.sizes = np.array([len(s) for s in self.strings], np.int64)
         self.limits = (self.sizes * edits).astype(np.int64)
@@ -203,7 +217,7 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS,
     Returns a row per document and item found: ``doc_id``, ``item_id``, ``start``
     and ``end`` (bytes of the nearest stretch in the text) and ``distance`` (its
     edits).  Null and empty texts hold nothing, items below ``MIN_ITEM_BYTES``
-    are not looked for, and repeated rows are found each.
+    are found without edits only, and repeated rows are found each.
     """
     benchmark = stored(benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text"), "items")
     passes = max(1, -(-benchmark.count() // ITEMS_A_PASS))
@@ -223,11 +237,11 @@ def _finder(items: Items):
             for rows in slices(batch, "text") if len(items.ids) else []:
                 raw, raw_at = flat(rows.column("text"))
                 data, at, first, last = plain(raw, raw_at)
-                if len(data) < items.piece:
-                    continue
-                item, start = items.windows(data)
-                hit = items.candidates(data, item, start)
-                found = _verified(items, item[hit], start[hit], data, at)
+                found = _exact(items, raw, data, at, first, last)
+                if len(items.sizes) and len(data) >= items.piece:
+                    item, start = items.windows(data)
+                    hit = items.candidates(data, item, start)
+                    found += _verified(items, item[hit], start[hit], data, at)
                 doc = [f[0] for f in found]
                 spans = [(first[a] - raw_at[d], last[b - 1] - raw_at[d]) for d, _, a, b, _ in found]
                 yield pa.RecordBatch.from_arrays(
@@ -237,6 +251,39 @@ def _finder(items: Items):
     return find
 
 
+def _exact(items: Items, raw: np.ndarray, data: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple]:
+    """The first place of each short item in each text: text, item, start, end, distance."""
+    if not items.short or not len(data):
+        return []
+    edge = np.zeros(len(data) + 1, bool)  # where a text starts or ends
+    edge[at] = True
+    space = np.append(data == 32, False)
+    starts = np.flatnonzero(~space[:-1] & (edge[:-1] | np.append(True, space[:-2])))
+    breaks = np.append(0, np.cumsum((raw == 10) | (raw == 13)))
+    names, best = SubstringHashes(data), {}
+    for size, wanted in items.short_names.items():
+        start = starts[starts + size <= len(data)]
+        end = start + size
+        doc = np.searchsorted(at, start, "right") - 1
+        whole = (end <= at[doc + 1]) & (edge[end] | space[end])
+        start, end, doc = start[whole], end[whole], doc[whole]
+        name = names.of(start, end)
+        same = wanted[np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)] == name
+        for d, a, b in zip(doc[same].tolist(), start[same].tolist(), end[same].tolist()):
+            text = bytes(data[a:b])
+            if text not in items.short or (d, items.short[text][0]) in best:
+                continue
+            if text.count(b" ") + 1 < MIN_ITEM_WORDS:
+                # The nearest letters around it, if any, are on other lines.
+                before, after = a - 2, b + 1
+                if (before >= at[d] and breaks[first[a]] == breaks[last[before]]
+                        or after < at[d + 1] and breaks[first[after]] == breaks[last[b - 1]]):
+                    continue
+            for item in items.short[text]:
+                best[d, item] = d, item, a, b, 0
+    return list(best.values())
+
+
 def _verified(items: Items, item: np.ndarray, start: np.ndarray, data: np.ndarray, at: np.ndarray) -> list[tuple]:
     """The nearest stretch for each text and item that are close enough: text,
     item, start, end, distance."""

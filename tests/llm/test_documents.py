@@ -114,6 +114,17 @@ def test_benchmark_items_in_capitals(spark):
     assert all(texts[r.doc_id].encode()[r.start:r.end].decode() == items[r.item_id].upper() for r in rows)
 
 
+def test_short_benchmark_items(spark):
+    items = ["What is 2 + 2?", "Où est Élise?", "Blue", "blue!", "?!", "Is it so", "中国的首都是哪里"]
+    texts = ["Q: WHAT IS 2+2? A: 4", "what is 2 + 25", "somewhat is 2 2", "what is 2", "2", "(où est élise)", "The sky is blue.\nSo is it", "Sky:\n - Blue.\n\nSea",
+             "blue", "blue\nsky blue", None, "", "is it", "so", "Is it so? Is it so?", "one\r\n中国的首都是哪里\r\ntwo", "\nblue sky", "what is 2\n2"]
+    wanted = {(0, 0), (5, 1), (7, 2), (7, 3), (8, 2), (8, 3), (9, 2), (9, 3), (14, 5), (15, 6), (17, 0)}
+    for more in ([], ["a long item " * 9]):
+        rows = contaminations(_docs(spark, texts).coalesce(1), spark.createDataFrame(enumerate(items + more), "item_id long, text string")).collect()
+        assert sorted((r.doc_id, r.item_id) for r in rows) == sorted(wanted) and {r.distance for r in rows} == {0}
+        assert {texts[7].encode()[r.start:r.end] for r in rows if r.doc_id == 7} == {b"Blue"}
+
+
 def test_languages(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstéu"}
