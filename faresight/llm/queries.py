@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from faresight.llm._tables import table
 from faresight.llm.archive import record_digests, write_archive
 from faresight.llm.decontaminate import contaminations
+from faresight.llm.divergence import source_divergence
 from faresight.llm.language import identify_languages, learn_languages
 from faresight.llm.lengths import context_limits, length_histogram
+from faresight.llm.manifest import folded, prove_rows, row_digest, siblings
 from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.neighbours import build_index, search
 from faresight.llm.packing import pack_documents
 from faresight.llm.repeats import strip_repeats
+from faresight.llm.similar_vectors import similar_vectors
 from faresight.llm.token_files import document_digests, read_token_file, write_token_file
 from faresight.llm.urls import judge_urls
 from faresight.workspace import new_run_dir
@@ -91,3 +94,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     embeddings = table(spark, folder, "embeddings")
     return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest, held against texts of which half have
+    lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    text = F.col("text")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaves = docs.select("doc_id", "source", row_digest(*columns, text).alias("leaf"),
+                         F.when(altered & F.contains(text, F.lit("\n")), row_digest(*columns, F.replace(text, F.lit("\n"), F.lit(""))))
+                         .alias("altered_leaf"))
+    proven = prove_rows(leaves, "source", "doc_id", "leaf")
+    found = folded(F.coalesce("row.altered_leaf", "row.leaf"), F.col("proof"))
+    return (proven.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                          found.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which terms."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors that point in nearly the same direction, and one to keep of each group."""
+    return similar_vectors(table(spark, folder, "embeddings"))
