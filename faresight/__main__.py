@@ -21,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from faresight.jobs._inputs import RUN_DIR
+from faresight.sinks.store import RedisClientFactory
 from faresight.jobs import daily, hourly, monthly, planning, quality, serving, streams, trips
 
 REPORTS = {
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="ingest, build, write and publish the three reports")
     refresh.add_argument("folder")
     refresh.add_argument("--force", action="store_true", help="rebuild and publish again what is complete")
+    refresh.add_argument("--redis", metavar="URL", help="also publish to this Redis server (needs the redis package)")
     report = sub.add_parser("report", help="one report with its CSV file and records")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("folder")
@@ -66,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         spark.conf.set(RUN_DIR, args.out)
     if args.command == "refresh":
-        serving.refresh_all_reports(spark, args.folder, force=args.force).show(truncate=False)
+        serving.refresh_all_reports(spark, args.folder, force=args.force, paths=True,
+                                    client_factory=RedisClientFactory(args.redis) if args.redis else None).show(truncate=False)
     elif args.command == "report":
         df = REPORTS[args.name](spark, args.folder)
         print(f"{args.name}: {df.count()} rows")

@@ -66,6 +66,13 @@ def day_label(day: Column | str) -> Column:
     return F.format_string("%04d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d))
 
 
+def wall_micros(ts: Column | str, since: Column) -> Column:
+    """Microseconds from midnight of the date ``since`` on the clock, whatever the session's time zone."""
+    second = F.date_part(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts)
+    minutes = F.date_diff(ts, since).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (second * 1_000_000).cast("long")
+
+
 def with_time_keys(trips):
     """Add every calendar key of a trip: pickup hour and its two labels,
     drop-off year, month, month label and day."""

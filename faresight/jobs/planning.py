@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.config import DEFAULT_PERIOD, StudyPeriod
 from faresight.jobs import _inputs
-from faresight.operators import demand, revenue
+from faresight.operators import activity, demand, fares, revenue
 
 # The last month of the study is forecast from those before it.
 FORECAST_FROM = datetime(2022, 2, 1)
@@ -33,3 +33,29 @@ def monthly_vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_zone_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and typical duration, distance and fare of every route and month."""
     return revenue.monthly_zone_routes(_inputs.trips(spark, folder), _inputs.zone_lookup(spark, folder))
+
+
+def expected_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fare of the last month beside what such a trip cost in the months before."""
+    return fares.expected_fares(_inputs.trips(spark, folder), StudyPeriod(DEFAULT_PERIOD.start, FORECAST_FROM),
+                                StudyPeriod(FORECAST_FROM, DEFAULT_PERIOD.end))
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way by minute and pickup zone."""
+    return activity.trips_under_way(_inputs.trips(spark, folder))
+
+
+def zone_busy_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's spells of unbroken demand."""
+    return activity.zone_busy_spells(_inputs.trips(spark, folder))
+
+
+def zone_cab_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long cabs wait in each zone for their next passenger, by day."""
+    return activity.zone_cab_waits(_inputs.trips(spark, folder))
+
+
+def activity_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, tips and revenue by hour, zone and payment type, with all subtotals."""
+    return activity.activity_totals(_inputs.trips(spark, folder))

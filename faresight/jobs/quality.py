@@ -50,3 +50,8 @@ def approx_daily_top_destinations(spark: SparkSession, folder: str) -> DataFrame
 
 __all__ = ["quarantine_trips", "trip_quality_summary", "repeated_trip_rows", "late_trip_rows", "distinct_trips",
            "approx_hourly_active_zones", "approx_daily_top_destinations"]
+
+
+def refiled_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that were probably filed twice with small changes."""
+    return quality.refiled_trips(_inputs.trips(spark, folder))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faresight.config import MONTHLY_TABLE_PREFIX
 from faresight.jobs import _inputs
 from faresight.plans.pipeline import RunLayout
+from faresight.sinks.store import VersionedStore
 from faresight.sources.trips import read_merged_trips
 from faresight.streaming import ingest
 from faresight.streaming import reports as rs
@@ -72,3 +73,13 @@ def stream_daily_top_destinations(spark: SparkSession, folder: str) -> DataFrame
         top = rs.VersionedTable(spark, f"{layout.root}/top_destinations", rs.TOP_SCHEMA)
         return rs.start_daily_top_destinations(trips, lookup, stats, top, f"{layout.root}/checkpoints/daily"), top
     return _report_stream(spark, folder, "stream_daily_top_destinations", start)
+
+
+def stream_publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all three reports while trips stream in; returns the store afterwards."""
+    lookup, snapshot = _inputs.zone_lookup(spark, folder), _inputs.store_snapshot(spark, folder)
+
+    def start(layout, trips):
+        store = VersionedStore(spark, layout.store)
+        return rs.start_published_reports(trips, lookup, layout.root, snapshot, store, f"{layout.root}/checkpoints/publish"), store
+    return _report_stream(spark, folder, "stream_publish_reports", start)

@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.config import DEFAULT_PERIOD, PAYMENT_CODE_RANGE, ZONE_COUNT, StudyPeriod, month_of_table, ntz_literal
+from faresight.functions.keys import wall_micros
 from faresight.functions.ratio import ratio_divisor
 from faresight.sources.trips import SOURCE_COLUMN, TRIP_COLUMN_NAMES
 
+# How far apart the times of a trip that was filed twice may lie.
+REFILED_SECONDS = 120
+
 QUARANTINE_COLUMNS = [SOURCE_COLUMN, "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                       "DOLocationID", "payment_type", "reason"]
 
@@ -108,6 +112,28 @@ def distinct_rows(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMN_NAMES).dropDuplicates()
 
 
+def refiled_trips(trips: DataFrame, seconds: int = REFILED_SECONDS) -> DataFrame:
+    """Trips that were probably filed twice with small changes, with ``matches``, the
+    number of other trips that each one matches.
+
+    Trips match if vendor and zones agree and both times lie at most ``seconds`` apart.
+    Copies count once.  Trips are first counted by their times, and only these counts
+    are joined, within time buckets and their neighbours; pairs of trips are never made."""
+    keys = ["VendorID", "PULocationID", "DOLocationID"]
+    times = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
+    since, near = F.lit("2000-01-01").cast("date"), seconds * 1_000_000
+    distinct = distinct_rows(trips)
+    cells = (distinct.groupBy(*keys, *times).agg(F.count(F.lit(1)).alias("n"))
+             .select("*", wall_micros(times[0], since).alias("start"), wall_micros(times[1], since).alias("end"))
+             .withColumn("bucket", F.floor(F.col("start") / near)))
+    others = cells.select(*keys, F.col("n").alias("other_n"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
+                          F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"))
+    found = (cells.join(others, [*keys, "bucket"])
+             .where((F.abs(F.col("start") - F.col("other_start")) <= near) & (F.abs(F.col("end") - F.col("other_end")) <= near))
+             .groupBy(*keys, *times).agg((F.sum("other_n") - 1).alias("matches")).where("matches > 0"))
+    return distinct.join(found, [*keys, *times]).select(*TRIP_COLUMN_NAMES, "matches")
+
+
 def quality_summary(trips_with_source: DataFrame, sources: Mapping[str, str] | list[str],
                     period: StudyPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Per monthly file: rows, repeats, misdated rows, nulls and suspicious amounts.

@@ -56,8 +56,14 @@ def daily_destinations_report(destination_input: DataFrame, lookup: ZoneLookup,
 
     core uses the population fare deviation (0 for one trip); sql the sample
     deviation (NULL for one trip)."""
+    return daily_report_of(day_zone_stats(destination_input), lookup, profile, k)
+
+
+def daily_report_of(day_stats: DataFrame, lookup: ZoneLookup, profile: Profile = Profile.CORE,
+                    k: int = TOP_DESTINATIONS) -> DataFrame:
+    """The report of the statistics of every day and zone."""
     stddev = "stddev_pop_fare" if profile == Profile.CORE else "stddev_samp_fare"
-    top = top_destinations(day_zone_stats(destination_input), k)
+    top = top_destinations(day_stats, k)
     labelled = attach_zone_labels(top, lookup, "DOLocationID")
     texts = labelled.select(
         "day", "rank", "label",

@@ -24,7 +24,11 @@ def monthly_tip_report(tip_input: DataFrame, profile: Profile = Profile.CORE) ->
     core: month ``01``, ratio rounded to 4 decimals as text (``∞`` for an
     infinite mean).  sql: month ``1``, ratio a full-precision double, NULL if
     every divisor of the month was 0."""
-    agg = monthly_ratio_profile(tip_input, profile)
+    return monthly_report_of(monthly_ratio_profile(tip_input, profile), profile)
+
+
+def monthly_report_of(agg: DataFrame, profile: Profile = Profile.CORE) -> DataFrame:
+    """The report of ``(year, month, avg_ratio, trips)``."""
     if profile == Profile.CORE:
         return agg.select("year", padded_month("month").alias("month"),
                           format_decimal("avg_ratio", REPORT_DIGITS).alias("avgRatio"),

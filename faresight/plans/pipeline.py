@@ -20,22 +20,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.config import DEFAULT_PERIOD, Profile, StudyPeriod
-from faresight.functions.keys import day_of
+from faresight.functions.keys import day_label, day_of, padded_month
 from faresight.operators.prepare import destination_input, hourly_input, stage_table, tip_input
 from faresight.plans import daily, hourly, monthly
+from faresight.sinks.changes import ChangePublisher, send_with_client
 from faresight.sinks.csv import write_sorted_csv
 from faresight.sinks.records import daily_records, hourly_records, monthly_records
 from faresight.sinks.store import VersionedStore
-from faresight.sources.trips import ingest_monthly_trips, read_merged_trips
+from faresight.sources.trips import ingest_monthly_trips, read_merged_trips, reconcile, replace_month
 from faresight.sources.zones import ZoneLookup
 from faresight.workspace import is_complete, list_subdirs
 
 
 @dataclass(frozen=True)
 class RunLayout:
-    """Where one run writes its tables."""
+    """Where one run writes its tables.  The serving store may lie elsewhere."""
 
     root: str
+    store_root: str | None = None
 
     @property
     def merged(self) -> str:
@@ -52,7 +54,7 @@ class RunLayout:
 
     @property
     def store(self) -> str:
-        return f"{self.root}/serving_store"
+        return self.store_root or f"{self.root}/serving_store"
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,8 @@ def run_report(spark: SparkSession, layout: RunLayout, spec: ReportSpec, trips:
     publish its records; each step is skipped when already complete."""
     staged = stage_table(spark, spec.stage(trips), layout.staged(spec.name), force=force)
     report = stage_table(spark, spec.build(staged), layout.report(spec.name), force=force)
+    if force and _numbered(spark, layout, spec.name):  # later refreshes start from here
+        stage_table(spark, report, layout.report(f"{spec.name}@{_refreshed(spark, layout, spec.name, 'rebuilt')[1]}"), force=True)
     csv_path = layout.csv(spec.name)
     if force or not is_complete(spark, csv_path):
         write_sorted_csv(report, csv_path, spec.order())
@@ -126,9 +130,13 @@ def run_report(spark: SparkSession, layout: RunLayout, spec: ReportSpec, trips:
 
 def refresh_all_reports(spark: SparkSession, layout: RunLayout, sources: Mapping[str, str],
                         lookup: ZoneLookup, store_snapshot: DataFrame,
-                        period: StudyPeriod = DEFAULT_PERIOD, *, force: bool = False) -> DataFrame:
+                        period: StudyPeriod = DEFAULT_PERIOD, *, force: bool = False,
+                        client_factory: Callable[[], object] | None = None) -> DataFrame:
     """Ingest, then the monthly, hourly and daily reports with all their
-    steps.  Returns ``(report, csv_rows, records)`` per report.
+    steps.  Returns ``(report, csv_rows, records, csv_path)`` per report.
+
+    With ``client_factory``, the records also go to the live key-value store that its
+    clients are connected to.  Only fields that the store hasn't confirmed are sent.
 
     Store versions are fixed per step (0 snapshot, 1 monthly, 2 hourly,
     3 daily), so a restart republishes nothing twice.  ``force`` rebuilds all
@@ -143,87 +151,106 @@ def refresh_all_reports(spark: SparkSession, layout: RunLayout, sources: Mapping
     rows = []
     for version, (label, spec) in enumerate(specs, start=1):
         run = run_report(spark, layout, spec, trips, store=store, store_version=version, force=force)
-        rows.append((label, run.report.count(), run.records.count()))
-    return spark.createDataFrame(rows, "report string, csv_rows bigint, records bigint")
+        if client_factory is not None:
+            live = ChangePublisher(spark, f"{layout.root}/live/{label}", lambda changes: send_with_client(changes, client_factory))
+            live.publish(run.records)
+        rows.append((label, run.report.count(), run.records.count(), run.csv_path))
+    return spark.createDataFrame(rows, "report string, csv_rows bigint, records bigint, csv_path string")
 
 
 # ---------------------------------------------------------------------------
 # incremental refresh
 
 
+def _numbered(spark: SparkSession, layout: RunLayout, name: str) -> list[tuple[int, str]]:
+    """The numbers and tags of a report's refreshed states."""
+    found = [d.split("@", 1)[1].split("-", 1) for d in list_subdirs(spark, f"{layout.root}/reports")
+             if d.startswith(f"{name}@") and is_complete(spark, layout.report(d))]
+    return sorted((int(number), own) for number, own in found)
+
+
 def _refreshed(spark: SparkSession, layout: RunLayout, name: str, tag: str) -> tuple[str, str]:
     """The report to start from, and a name for its next state: refreshes are
     numbered, and one that is repeated gets the same names again."""
-    found = [d.split("@", 1)[1].split("-", 1) for d in list_subdirs(spark, f"{layout.root}/reports")
-             if d.startswith(f"{name}@") and is_complete(spark, layout.report(d))]
-    earlier = sorted((int(number), own) for number, own in found)
+    earlier = _numbered(spark, layout, name)
     if earlier and earlier[-1][1] == tag:
         earlier.pop()
     base = f"{name}@{earlier[-1][0]:04d}-{earlier[-1][1]}" if earlier else name
     return base, f"{(earlier[-1][0] if earlier else 0) + 1:04d}-{tag}"
 
 
-def _replace_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return old.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
-
-
 def incremental_month_refresh(spark: SparkSession, layout: RunLayout, new_sources: Mapping[str, str],
                               lookup: ZoneLookup, period: StudyPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Merge newly arrived monthly files into the run's merged trip table and
     refresh only the months and days their drop-offs touch.
 
     The monthly and daily reports of ``layout`` must exist; a refresh starts
-    from the one before it.  A file already
-    merged completely is not merged again.  The affected months and days
-    are a small key table; the recomputation reads only trips semi-joined to
-    it, the reports replace just those rows (as new complete versions), the
-    CSV files are rewritten and the changed records upserted.  Returns the
-    monthly report afterwards."""
+    from the one before it, forced rebuilds included.  A file already merged
+    completely is not merged again.  Returns the monthly report afterwards."""
     ingest_monthly_trips(spark, new_sources, layout.merged)
     new_trips = read_merged_trips(spark, layout.merged, with_source=True).where(
         F.col("source_table").isin(list(new_sources)))
+    return _refresh_days(spark, layout, _touched_days(new_trips, period), lookup, "-".join(sorted(new_sources)), period)
+
+
+def replace_month_file(spark: SparkSession, layout: RunLayout, source: str, corrected: DataFrame, lookup: ZoneLookup,
+                       period: StudyPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Let a corrected file take the place of ``source`` in the merged trip table, and
+    refresh the months and days with drop-offs in the old file or the new one.
+
+    The days are written down before the table changes.  A run that is repeated
+    after a stop includes those of earlier replacements, so it also mends days that
+    only the old file had.  Returns the monthly report afterwards."""
+    old = read_merged_trips(spark, layout.merged, with_source=True).where(F.col("source_table") == source)
+    notes = f"{layout.root}/replaced_days/{source}"
+    earlier = [d for d in list_subdirs(spark, notes) if is_complete(spark, f"{notes}/{d}")]
+    days = _touched_days(old, period).unionByName(_touched_days(reconcile(corrected), period))
+    for d in earlier:
+        days = days.unionByName(spark.read.schema("_d date").parquet(f"{notes}/{d}"))
+    days = stage_table(spark, days.distinct(), f"{notes}/{len(earlier) + 1:04d}")
+    replace_month(spark, layout.merged, source, corrected)
+    return _refresh_days(spark, layout, days, lookup, f"{source}-replaced-{len(earlier) + 1:04d}", period)
+
+
+def _touched_days(trips: DataFrame, period: StudyPeriod) -> DataFrame:
+    dropoff = F.col("tpep_dropoff_datetime")
+    return trips.where(period.contains(dropoff)).select(day_of(dropoff).alias("_d")).distinct()
+
+
+def _refresh_days(spark: SparkSession, layout: RunLayout, days: DataFrame, lookup: ZoneLookup, tag: str,
+                  period: StudyPeriod) -> DataFrame:
+    """Recompute the reports of ``days`` and their months from the merged table.
+
+    Only trips of those days and months are read; the reports replace just these
+    rows (as new complete versions), the CSV files are rewritten and the changed
+    records upserted.  ``days`` holds calendar days of the study period, so their
+    number is bounded and broadcasting them is safe."""
     trips = read_merged_trips(spark, layout.merged)
     dropoff = F.col("tpep_dropoff_datetime")
-    in_period = new_trips.where(period.contains(dropoff))
-    # Whole months around the new drop-offs: a plain range that reaches the scan.
-    first, last = in_period.agg(F.min(F.trunc(dropoff, "month")), F.max(F.last_day(dropoff))).first()
+    # Whole months around the days: a plain range that reaches the scan.
+    first, last = days.agg(F.min(F.trunc("_d", "month")), F.max(F.last_day("_d"))).first()
     if first is not None:
         trips = trips.where((dropoff >= F.lit(first).cast("timestamp_ntz"))
                             & (dropoff < F.lit(last + timedelta(days=1)).cast("timestamp_ntz")))
-    months = in_period.select(F.year(dropoff).alias("_y"), F.month(dropoff).alias("_m")).distinct()
-    days = in_period.select(day_of(dropoff).alias("_d")).distinct()
-
+    months = days.select(F.year("_d").alias("_y"), F.month("_d").alias("_m")).distinct()
     store = VersionedStore(spark, layout.store)
-    tag = "-".join(sorted(new_sources))
-
-    # The key tables hold calendar months and days of the study period, so
-    # their size is bounded by the period and broadcasting them is safe.
-    # monthly: recompute affected months over the whole merged table
-    m_spec = monthly_spec(Profile.CORE, period)
-    m_input = tip_input(trips, period)
-    m_input = m_input.join(F.broadcast(months), (F.year(dropoff) == F.col("_y")) & (F.month(dropoff) == F.col("_m")),
-                           "left_semi")
-    m_base, m_next = _refreshed(spark, layout, m_spec.name, tag)
-    m_new = stage_table(spark, monthly.monthly_tip_report(m_input, Profile.CORE),
-                        layout.report(f"{m_spec.name}-changed@{m_next}"))
-    m_old = spark.read.parquet(layout.report(m_base))
-    m_report = stage_table(spark, _replace_rows(m_old, m_new, ["year", "month"]),
-                           layout.report(f"{m_spec.name}@{m_next}"))
-    write_sorted_csv(m_report, layout.csv(m_spec.name), m_spec.order())
-    store.publish(monthly_records(m_new))
-
-    # daily: recompute affected days
-    d_spec = daily_spec(lookup, Profile.CORE, period)
-    d_input = destination_input(trips, period)
-    d_input = d_input.join(F.broadcast(days), day_of(dropoff) == F.col("_d"), "left_semi")
-    d_base, d_next = _refreshed(spark, layout, d_spec.name, tag)
-    d_new = stage_table(spark, daily.daily_destinations_report(d_input, lookup, Profile.CORE),
-                        layout.report(f"{d_spec.name}-changed@{d_next}"))
-    d_old = spark.read.parquet(layout.report(d_base))
-    d_report = stage_table(spark, _replace_rows(d_old, d_new, ["day"]), layout.report(f"{d_spec.name}@{d_next}"))
-    write_sorted_csv(d_report, layout.csv(d_spec.name), d_spec.order())
-    store.publish(daily_records(d_new))
-    return m_report.orderBy(*m_spec.order())
+
+    def refresh(spec: ReportSpec, changed: DataFrame, keys: DataFrame) -> DataFrame:
+        base, number = _refreshed(spark, layout, spec.name, tag)
+        new = stage_table(spark, spec.build(changed), layout.report(f"{spec.name}-changed@{number}"))
+        kept = spark.read.parquet(layout.report(base)).join(F.broadcast(keys), keys.columns, "left_anti")
+        report = stage_table(spark, kept.unionByName(new), layout.report(f"{spec.name}@{number}"))
+        write_sorted_csv(report, layout.csv(spec.name), spec.order())
+        store.publish(spec.records(new))
+        return report
+
+    m_spec, d_spec = monthly_spec(Profile.CORE, period), daily_spec(lookup, Profile.CORE, period)
+    m_input = tip_input(trips, period).join(
+        F.broadcast(months), (F.year(dropoff) == F.col("_y")) & (F.month(dropoff) == F.col("_m")), "left_semi")
+    report = refresh(m_spec, m_input, months.select(F.col("_y").alias("year"), padded_month("_m").alias("month")))
+    d_input = destination_input(trips, period).join(F.broadcast(days), day_of(dropoff) == F.col("_d"), "left_semi")
+    refresh(d_spec, d_input, days.select(day_label("_d").alias("day")))
+    return report.orderBy(*m_spec.order())
 
 
 # ---------------------------------------------------------------------------
@@ -248,4 +275,5 @@ def upstream_cleaning_flow(spark: SparkSession, layout: RunLayout, sources: Mapp
 
 
 __all__ = ["RunLayout", "ReportSpec", "ReportRun", "monthly_spec", "hourly_spec", "daily_spec", "run_report",
-           "refresh_all_reports", "incremental_month_refresh", "upstream_cleaning_flow"]
+           "refresh_all_reports", "incremental_month_refresh", "replace_month_file",
+           "upstream_cleaning_flow"]

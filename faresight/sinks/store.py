@@ -130,6 +130,13 @@ class VersionedStore:
         nxt = 0 if current is None else current + 1
         return self.write(replace_keys(base, records) if replace else upsert(base, records), nxt)
 
+    def apply(self, changes: DataFrame) -> None:
+        """Set and delete fields (``hash_key, field, new_value``; null deletes) as the next version."""
+        current = self.latest_version()
+        kept = self.read(current).join(changes.select(*KEY), KEY, "left_anti")
+        new = changes.where("new_value is not null").select(*KEY, F.col("new_value").alias("value"))
+        self.write(kept.unionByName(new), 0 if current is None else current + 1)
+
     def publish_step(self, records: DataFrame, version: int, *, replace: bool = False) -> DataFrame:
         """Apply ``records`` to ``version - 1`` as ``version``.
 

@@ -9,9 +9,10 @@ unioned by name.  Column pruning and filters still reach each file's scan.
 
 The merged trip table keeps one partition folder per source file
 (``source_table=<name>``), each written whole with its own ``_SUCCESS``
-marker.  Rewriting a file's partition replaces it, so re-ingesting a file
-never doubles its rows, and readers only see partitions that were written
-completely.
+marker.  A manifest names the folders that make up the table.  It is written
+last, as a new version, so a table changes in one step: readers see it as it was
+before an ingest or replacement, or as it is afterwards, and never a part.  A
+table that a stream appends to has no manifest; its complete partitions count.
 """
 
 from __future__ import annotations
@@ -201,39 +202,70 @@ def merged_partition_path(target: str, source: str) -> str:
     return f"{target.rstrip('/')}/{SOURCE_COLUMN}={source}"
 
 
-def write_source_partition(df: DataFrame, target: str, source: str) -> None:
-    """Write one file's reconciled rows as its own partition, replacing it."""
-    df.drop(SOURCE_COLUMN).write.mode("overwrite").parquet(merged_partition_path(target, source))
+def write_source_partition(df: DataFrame, path: str) -> None:
+    """Write one file's reconciled rows, replacing what an earlier run left there."""
+    df.drop(SOURCE_COLUMN).write.mode("overwrite").parquet(path)
 
 
-def ingested_sources(spark: SparkSession, target: str) -> list[str]:
-    """Sources whose partition in the merged table was written completely."""
+_MANIFEST = "_manifest"  # readers of the folder skip names with an underscore
+
+
+def _manifest_versions(spark: SparkSession, target: str) -> list[int]:
+    root = f"{target.rstrip('/')}/{_MANIFEST}"
+    return sorted(int(d[2:]) for d in list_subdirs(spark, root) if d.startswith("v=") and is_complete(spark, f"{root}/{d}"))
+
+
+def merged_files(spark: SparkSession, target: str) -> dict[str, str] | None:
+    """The folder of each source file in the merged table, by its manifest; None without one."""
+    versions = _manifest_versions(spark, target)
+    if not versions:
+        return None
+    rows = spark.read.schema("source string, folder string").parquet(f"{target.rstrip('/')}/{_MANIFEST}/v={versions[-1]:06d}")
+    return {r["source"]: f"{target.rstrip('/')}/{r['folder']}" for r in rows.collect()}  # a row per monthly file
+
+
+def _write_manifest(spark: SparkSession, target: str, files: Mapping[str, str]) -> None:
+    """Make ``files`` the table, in one step."""
+    root, version = target.rstrip("/"), (_manifest_versions(spark, target) or [0])[-1] + 1
+    rows = [(source, path.removeprefix(f"{root}/")) for source, path in files.items()]
+    (spark.createDataFrame(rows, "source string, folder string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/{_MANIFEST}/v={version:06d}"))
+
+
+def ingested_sources(spark: SparkSession, target: str) -> dict[str, str]:
+    """The sources in the merged table and their folders."""
+    files = merged_files(spark, target)
+    if files is not None:
+        return files
     prefix = f"{SOURCE_COLUMN}="
-    return [d[len(prefix):] for d in list_subdirs(spark, target)
-            if d.startswith(prefix) and is_complete(spark, f"{target.rstrip('/')}/{d}")]
+    return {d[len(prefix):]: f"{target.rstrip('/')}/{d}" for d in list_subdirs(spark, target)
+            if d.startswith(prefix) and is_complete(spark, f"{target.rstrip('/')}/{d}")}
 
 
 def read_merged_trips(spark: SparkSession, target: str, *, with_source: bool = False) -> DataFrame:
-    """The merged trip table, complete partitions only."""
-    sources = ingested_sources(spark, target)
-    if not sources:
+    """The merged trip table; empty before its first ingest is complete."""
+    files = ingested_sources(spark, target)
+    if not files:
         empty = spark.createDataFrame([], TRIP_SCHEMA)
         return empty.withColumn(SOURCE_COLUMN, F.lit(None).cast("string")) if with_source else empty
-    paths = [merged_partition_path(target, s) for s in sources]
-    schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField(SOURCE_COLUMN, T.StringType(), True)])
-    df = (spark.read.schema(schema)
-          .option("basePath", target).parquet(*paths))
-    return df if with_source else df.drop(SOURCE_COLUMN)
+    if not with_source:
+        return spark.read.schema(TRIP_SCHEMA).parquet(*files.values())
+    parts = [spark.read.schema(TRIP_SCHEMA).parquet(path).withColumn(SOURCE_COLUMN, F.lit(source)) for source, path in files.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def ingest_monthly_trips(spark: SparkSession, sources: Mapping[str, str], target: str, *,
                          force: bool = False) -> DataFrame:
-    """Check every file, then write each one's reconciled rows as a partition
-    of the merged table at ``target``.
+    """Check every file, then add each one's reconciled rows to the merged table
+    at ``target``.
 
-    Nothing is written when any file fails its check.  A file whose partition
-    is already complete is skipped unless ``force``, so a rerun or a restart
-    after a stop finishes the table without doubling any file."""
+    Nothing is written when any file fails its check.  A file whose folder is
+    already complete is not written again unless ``force``.  The table changes once
+    all files are written, so after a stop it is what it was before, and a rerun
+    finishes the work without doubling any file."""
     frames = {}
     problems = []
     for source, path in sources.items():
@@ -245,17 +277,48 @@ def ingest_monthly_trips(spark: SparkSession, sources: Mapping[str, str], target
             problems.append(f"{source}: " + "; ".join(check.problems))
     if problems:
         raise TripSchemaError(" | ".join(problems))
-    done = set(ingested_sources(spark, target))
+    before = merged_files(spark, target)
+    if before is None:  # until all files are written, the table stays as it is, or absent
+        before = ingested_sources(spark, target)
+        _write_manifest(spark, target, before)
+    files = dict(before)
     for source, df in frames.items():
-        if force or source not in done:
-            write_source_partition(df, target, source)
+        path = files.get(source, merged_partition_path(target, source))
+        if force and source in files:
+            path = _replacement_path(spark, target, source)
+        if force or not is_complete(spark, path):
+            write_source_partition(df, path)
+        files[source] = path
+    if files != before:
+        _write_manifest(spark, target, files)
     return read_merged_trips(spark, target)
 
 
+def _replacement_path(spark: SparkSession, target: str, source: str) -> str:
+    """A folder of its own for the next state of a file, which nothing reads before the manifest names it."""
+    return f"{target.rstrip('/')}/_replaced/{source}-{_manifest_versions(spark, target)[-1] + 1:06d}"
+
+
+def replace_month(spark: SparkSession, target: str, source: str, corrected: DataFrame) -> None:
+    """Let ``corrected`` take the place of the rows that came from ``source``.
+
+    All other rows stay, equal ones included.  After a stop, the table holds the old
+    rows or the new ones."""
+    files = merged_files(spark, target)
+    if not files or source not in files:
+        raise ValueError(f"{source} is not in the merged trip table")
+    check = check_trip_schema(source, corrected.schema)
+    if not check.ok:
+        raise TripSchemaError(f"{source}: " + "; ".join(check.problems))
+    path = _replacement_path(spark, target, source)
+    write_source_partition(reconcile(corrected), path)
+    _write_manifest(spark, target, {**files, source: path})
+
+
 __all__ = [
     "TRIP_COLUMNS", "TRIP_COLUMN_NAMES", "TRIP_SCHEMA", "REQUIRED_TIME_COLUMNS",
     "REQUIRED_NUMERIC_COLUMNS", "SOURCE_COLUMN", "SUCCESS_MARKER", "TripSchemaError", "SchemaCheck",
     "monthly_sources", "match_columns", "check_trip_schema", "reconcile", "read_monthly_file",
     "read_trips", "validate_trip_columns", "merged_partition_path", "write_source_partition",
-    "ingested_sources", "read_merged_trips", "ingest_monthly_trips",
+    "ingested_sources", "merged_files", "read_merged_trips", "ingest_monthly_trips", "replace_month",
 ]

@@ -47,9 +47,11 @@ def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ZoneLookup:
-    """Loaded lookup ``(LocationID bigint, Borough, Zone, label)`` and its row count."""
+    """Loaded lookup ``(LocationID bigint, Borough, Zone, label)``, its labels by the
+    id's text ``(id_text, label)`` and its row count."""
 
     df: DataFrame
+    labels: DataFrame
     rows: int
 
     @property
@@ -74,16 +76,18 @@ def load_zone_lookup(raw: DataFrame) -> ZoneLookup:
                    F.count_distinct("LocationID").alias("ids")).first()
     if stats["rows"] != stats["ids"]:
         raise ZoneLookupError(f"zone lookup repeats ids: {stats['rows']} rows, {stats['ids']} distinct ids")
-    return ZoneLookup(df, int(stats["rows"]))
+    labels = raw.where(F.col("LocationID").rlike(_DIGITS)).select(
+        F.col("LocationID").alias("id_text"), zone_label("Borough", "Zone").alias("label"))
+    return ZoneLookup(df, labels, int(stats["rows"]))
 
 
 def attach_zone_labels(df: DataFrame, lookup: ZoneLookup, id_col: str, label_col: str = "label") -> DataFrame:
     """Left join the label of ``id_col``; an unknown id gets NULL and no row is
-    lost or multiplied."""
-    right = lookup.df.select(F.col("LocationID").alias("_zone_id"), F.col("label").alias(label_col))
+    lost or multiplied.  Ids match as text: a lookup id ``007`` isn't zone 7."""
+    right = lookup.labels.select(F.col("id_text").alias("_zone_id"), F.col("label").alias(label_col))
     if lookup.broadcastable:
         right = F.broadcast(right)
-    return df.join(right, F.col(id_col) == F.col("_zone_id"), "left").drop("_zone_id")
+    return df.join(right, F.col(id_col).cast("string") == F.col("_zone_id"), "left").drop("_zone_id")
 
 
 def validate_zone_lookup(raw: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ from faresight.config import DEFAULT_PERIOD, Profile, StudyPeriod, TOP_DESTINATI
 from faresight.operators import aggregates as agg
 from faresight.operators.prepare import destination_input, hourly_input, tip_input
 from faresight.operators.ranking import top_destinations
+from faresight.plans.summaries import keep_summaries, reports_from_summaries, stage_reports
+from faresight.sinks.changes import ChangePublisher
+from faresight.sinks.records import daily_records, hourly_records, monthly_records
+from faresight.sinks.store import VersionedStore, upsert
 from faresight.sources.zones import ZoneLookup, attach_zone_labels
 from faresight.workspace import is_complete, list_subdirs
 
@@ -84,7 +88,7 @@ class VersionedTable:
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool):
+         available_now: bool, mode: str = "update"):
     def once(batch: DataFrame, epoch_id: int) -> None:
         """Handlers read a batch several times; it is computed once."""
         batch.persist()
@@ -93,12 +97,37 @@ def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
         finally:
             batch.unpersist()
 
-    writer = (query_df.writeStream.outputMode("update").foreachBatch(once)
+    writer = (query_df.writeStream.outputMode(mode).foreachBatch(once)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_published_reports(trips: DataFrame, lookup: ZoneLookup, root: str, snapshot: DataFrame, store: VersionedStore,
+                            checkpoint: str, *, period: StudyPeriod = DEFAULT_PERIOD, available_now: bool = True):
+    """Keep a serving store current with all three reports while trips stream in.
+
+    Each micro-batch is summarised once under its number, and the reports are built
+    anew from all summaries, whose size is bounded by hours, days and zones.  Only
+    fields that changed are sent.  A field that an earlier state of a report set and
+    the current one lacks gets back its value in ``snapshot``, or goes.  A replayed
+    batch finds its summary and sends what the store hasn't confirmed yet."""
+    spark = trips.sparkSession
+    publisher = ChangePublisher(spark, f"{root}/published", store.apply)
+    if publisher.account.latest_version() is None:
+        publisher.account.initialise(snapshot)
+        store.initialise(snapshot)
+
+    def handler(batch: DataFrame, epoch_id: int) -> None:
+        keep_summaries(spark, f"{root}/summaries", f"batch-{epoch_id:09d}", batch, period)
+        reports = stage_reports(spark, root, reports_from_summaries(spark, f"{root}/summaries", lookup))
+        records = (monthly_records(reports["monthly"]).unionByName(hourly_records(reports["hourly"]))
+                   .unionByName(daily_records(reports["daily"])))
+        publisher.publish(upsert(snapshot, records))
+
+    return _run(trips, handler, checkpoint, available_now, mode="append")
+
+
 MONTHLY_SCHEMA = ("year int, month int, trips bigint, avg_ratio_core double, avg_ratio_sql double, "
                   "zero_divisor_trips bigint")
 

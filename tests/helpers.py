@@ -44,7 +44,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -69,7 +69,7 @@ def _frame_rows(pdf: pd.DataFrame) -> list[tuple]:
 def _sort_key(row: tuple):
     key = []
     for v in row:
-        if isinstance(v, float):
+        if isinstance(v, (int, float)):  # pandas turns whole numbers with nulls into doubles
             key.append((2, round(v, 6) if math.isfinite(v) else str(v)))
         elif v is None:
             key.append((0, ""))
