@@ -109,24 +109,25 @@ def _packed(pieces: Iterator[Piece], limits: Limits, cut: bool) -> Iterator[list
 
 def _filled(pool: list[Piece], room: np.ndarray, cut: bool, keep: int) -> Iterator[list[Piece]]:
     """Fill sequences from the pool until ``keep`` pieces are left; return them."""
-    demand = np.array([[len(p.ids), 1, p.loss] for p in pool], float).reshape(-1, 3) / room
+    # A row for each limit, as NumPy is faster along rows than across them.
+    demand = np.ascontiguousarray((np.array([[len(p.ids), 1, p.loss] for p in pool], float).reshape(-1, 3) / room).T)
     left = np.ones(len(pool), bool)
     while (count := int(left.sum())) > keep:
         free, sequence = np.ones(3), []
         while count:
-            fits = left & (demand <= free + 1e-9).all(axis=1)
-            best = int(np.argmax(np.where(fits, demand @ free, -1.0)))
+            fits = left & (demand <= free[:, None] + 1e-9).all(axis=0)
+            best = int(np.argmax(np.where(fits, free @ demand, -1.0)))
             if fits[best]:
                 sequence.append(pool[best])
-                free = free - demand[best]
+                free = free - demand[:, best]
                 left[best], count = False, count - 1
                 continue
             gap = round(min(free[0] * room[0], free[2] * room[2]))
             if cut and gap > 0 and free[1] * room[1] > 0.5:  # every piece left is longer than the gap
-                best = int(np.argmax(np.where(left, demand[:, 0], -1.0)))
+                best = int(np.argmax(np.where(left, demand[0], -1.0)))
                 head, pool[best] = _split(pool[best], gap)
                 sequence.append(head)
-                demand[best] = np.array([len(pool[best].ids), 1, pool[best].loss]) / room
+                demand[:, best] = np.array([len(pool[best].ids), 1, pool[best].loss]) / room
             elif not sequence:
                 best = int(np.argmax(left))
                 sequence.append(pool[best])
