@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from faresight.workspace import new_run_dir
 
-# Rows of a side table that are sent to every executor; a longer one is joined
-# by shuffling both sides.
+# Rows and stored bytes of a side table that are sent to every executor; a
+# larger one is joined by shuffling both sides.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,8 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def sized(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored side table for broadcasting if it has few rows."""
-    return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
+    """Mark a stored side table for broadcasting if it has few rows and bytes."""
+    held = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(side) if held <= BROADCAST_BYTES and side.limit(limit + 1).count() <= limit else side
 
 
 def row_key(*columns: str):

@@ -9,6 +9,7 @@ put together with NumPy.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -24,6 +25,11 @@ ENCODED_BYTES = 1 << 21
 # again.  A piece takes about 200 bytes.
 CACHED_PIECES = 150_000
 
+# Words are encoded so many at a time, with a mark between them.
+_WORDS_A_CALL = 200
+_MARK_BETWEEN = ";"
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # the letters that _kinds knows
+
 _OTHER, _SPACE, _LETTER, _DIGIT, _MARK = range(5)
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = _SPACE
@@ -89,16 +95,36 @@ class Encoder:
         self.starts[1:len(pieces) + 1] = ends
         self.known = dict(zip(pieces, range(len(pieces))))
 
+    def _in_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of plain words and how many each has, by far fewer calls than
+        words; None if the mark between them can't be told from their ids."""
+        mark = self.tokenizer.encode(_MARK_BETWEEN, add_special_tokens=False).ids
+        rows = [_MARK_BETWEEN.join([*words[k:k + _WORDS_A_CALL], ""]) for k in range(0, len(words), _WORDS_A_CALL)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+        ids = np.concatenate(found) if found else np.zeros(0, np.uint32)
+        marks = np.flatnonzero(ids == mark[0])
+        if len(mark) != 1 or len(marks) != len(words):
+            return None
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
     def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32)
+        words = [p for p in pieces if _WORD.fullmatch(p)] if self.by_piece else []
+        found = self._in_rows(words)
+        if found is None:
+            words, found = [], (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        done = set(words)
+        others = [p for p in pieces if p not in done]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        pieces = words + others
+        ids = np.concatenate([found[0], np.fromiter((i for e in encoded for i in e), np.uint32)])
+        sizes = np.concatenate([found[1], np.fromiter(map(len, encoded), np.int64)])
         count = len(self.known)
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while count + len(pieces) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.ids[self.used:self.used + len(ids)] = ids
-        self.starts[count + 1:count + len(pieces) + 1] = self.used + np.cumsum([len(e) for e in encoded])
+        self.starts[count + 1:count + len(pieces) + 1] = self.used + np.cumsum(sizes)
         self.used += len(ids)
         self.known.update(zip(pieces, range(count, count + len(pieces))))
 

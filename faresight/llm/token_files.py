@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import slices
-from faresight.llm._tables import in_small_batches, running_totals
+from faresight.llm._tables import in_small_batches, running_totals, sized, stored
 from faresight.llm.encode import ENCODED_BYTES, encoder, ids_crc32
 
 # A segment is closed by the document that brings it to this many tokens.
@@ -103,7 +103,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """The segments of a token file with ``start``, the number of tokens before each."""
     segments = spark.read.schema(_SEGMENTS).parquet(path)
     before = running_totals(segments.select("part", "segment", "n_tokens"), "part", "segment", "n_tokens")
-    return segments.join(before.select("part", "segment", F.col("before").alias("start")), ["part", "segment"])
+    before = stored(before.select("part", "segment", F.col("before").alias("start")), "segment-starts")
+    return segments.join(sized(before), ["part", "segment"])
 
 
 def document_digests(segments: DataFrame) -> DataFrame:
