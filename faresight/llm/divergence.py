@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.llm._bytes import flat, slices
-from faresight.llm._tables import in_small_batches, stored
+from faresight.llm._tables import in_small_batches, sized, stored
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -67,11 +67,11 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     common = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
               .where(F.col("documents") >= least_documents).drop("documents"))
     common = stored(common, "common-terms")
-    langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = stored(common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")), "term-languages")
     blocks = F.ceil(F.col("terms") / _BLOCK)
     # Ids count up within a block, which holds about as many terms as planned.
-    common = (common.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("term"), blocks))
-              .withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))))
+    common = (common.join(sized(langs), "lang").withColumn("block", F.pmod(F.xxhash64("term"), blocks))
+              .repartition("lang", "block").withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))))
     kept = stored(counts.select("lang", "source", "term", "n").join(common, ["lang", "term"]), "kept-terms")
 
     found = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
