@@ -20,6 +20,10 @@ from faresight.llm.repeats import strip_repeats
 # text isn't in any of the languages.
 MOST_UNKNOWN = 0.8
 
+# Repeated passages are cut from this length: about 40 words, so that a passage of
+# 50 short words goes too.
+PASSAGE_BYTES = 250
+
 _KEY = "row key of the step"
 
 
@@ -45,7 +49,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """Documents without their repeated passages; those of which nothing is left
     go.  A character that a cut splits goes with the passage."""
     text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
@@ -53,7 +57,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     columns["text"] = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
     if "n_chars" in columns:
         columns["n_chars"] = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
-    return (strip_repeats(docs).where((F.col("n_removed") == 0) | (F.trim(text) != ""))
+    return (strip_repeats(docs, min_bytes).where((F.col("n_removed") == 0) | (F.trim(text) != ""))
             .select(*[columns[c].alias(c) for c in docs.columns]))
 
 

@@ -211,3 +211,13 @@ def test_steps_keep_columns_and_take_odd_rows(spark):
     kept = without_repeats(once)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {3, 4}
     assert all(len(r.text) < 300 for r in kept.where("doc_id in (3, 4)").collect())
+
+
+def test_shared_passages_of_fifty_short_words_go(spark):
+    rng = random.Random(8)
+    passage = " ".join("".join(rng.choices("abcdefgh", k=4 + k % 2)) for k in range(51))
+    assert len(passage) < 300
+    texts = [_words(rng, 40) + f" {passage} " + _words(rng, 40) for _ in range(3)] + [_words(rng, 80)]
+    kept = {r.doc_id: r.text for r in without_repeats(_docs(spark, texts)).collect()}
+    assert kept[3] == texts[3]
+    assert all(passage[:40] not in kept[k] and passage[-40:] not in kept[k] and kept[k].startswith(texts[k][:60]) for k in range(3))
