@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from faresight.llm._bytes import slices
 from faresight.llm._tables import in_small_batches
-from faresight.llm.encode import ENCODED_BYTES, encoder
+from faresight.llm.encode import encoder
 
 # Examples among which the next one is chosen.
 POOL = 2048
+# Text bytes encoded at once: fewer than elsewhere, as the pool needs memory too.
+_ENCODED_BYTES = 1 << 20
 _SEQUENCES_A_BATCH = 256
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
@@ -66,12 +68,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int | None = None, l
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encode = encoder(tokenizer, end_id)
         for batch in batches:
-            for rows in slices(batch, "text", ENCODED_BYTES):
+            for rows in slices(batch, "text", _ENCODED_BYTES):
                 ids, at = encode.encode(rows.column("text"))
                 for k, doc in enumerate(rows.column("doc_id").to_pylist()):
                     own = ids[at[k]:at[k + 1]]
                     for start in range(0, len(own), min(limits.tokens, limits.loss_tokens)):
-                        cut = own[start:start + min(limits.tokens, limits.loss_tokens)]
+                        # A copy, or a piece in the pool would keep the ids of its whole slice.
+                        cut = own[start:start + min(limits.tokens, limits.loss_tokens)].copy()
                         yield Piece(doc, start, len(own), cut, len(cut))
 
     return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
