@@ -14,6 +14,10 @@ the item's length) of it:
    candidate.  Walks are repeated until the recall wanted is reached.
 4. Candidates are verified by their exact edit distance.
 
+Long items are looked for in parts: if an item is within its limit, one of its
+parts is, and then the whole item is verified there.  Tables so grow with the
+bytes of all items, never with the longest one.
+
 Short items are found where a document holds them without edits, as whole words,
 or as whole lines if they have so few words that any text may hold them.
 """
@@ -35,6 +39,9 @@ EDITS = 0.08
 RECALL = 0.99
 # Items searched for at once; more take further passes over the documents.
 ITEMS_A_PASS = 20_000
+BYTES_A_PASS = 16 << 20
+# Longer items are looked for in parts of at most this size.
+PART_BYTES = 1024
 # Shorter items, after normalising, are found without edits only.
 MIN_ITEM_BYTES = 40
 # Short items of fewer words are common in clean text: only a whole line tells a leak.
@@ -137,45 +144,68 @@ class Items:
         self.walks = math.ceil(math.log(1 - recall) / math.log(1 - _WALK_HITS))
         if not kept:
             return
-        pieces = self.sizes // (self.limits + 1)
-        self.piece = int(pieces.min())
-        item = np.repeat(np.arange(len(kept)), self.limits + 1)
-        number = np.arange(len(item)) - np.repeat(np.cumsum(self.limits + 1) - self.limits - 1, self.limits + 1)
-        offset = number * pieces[item]
-        self.data = np.frombuffer(b"".join(self.strings), np.uint8)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        begin = self.starts[item] + offset
-        name = SubstringHashes(self.data).of(begin, begin + self.piece)
+        count = -(-self.sizes // PART_BYTES)
+        self.owner = np.repeat(np.arange(len(kept)), count)
+        number = np.arange(len(self.owner)) - np.repeat(np.cumsum(count) - count, count)
+        self.shift = number * self.sizes[self.owner] // count[self.owner]
+        self.part_sizes = (number + 1) * self.sizes[self.owner] // count[self.owner] - self.shift
+        data = np.frombuffer(b"".join(self.strings), np.uint8)
+        starts = (np.cumsum(self.sizes) - self.sizes)[self.owner] + self.shift
+
+        pieces = (self.part_sizes * edits).astype(np.int64) + 1
+        self.piece = int((self.part_sizes // pieces).min())
+        part = np.repeat(np.arange(len(pieces)), pieces)
+        offset = (np.arange(len(part)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * (self.part_sizes // pieces)[part]
+        name = SubstringHashes(data).of(starts[part] + offset, starts[part] + offset + self.piece)
         order = np.argsort(name, kind="stable")
-        self.names, self.item, self.offset = name[order], item[order], offset[order]
+        self.names, self.part, self.offset = name[order], part[order], offset[order]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.names & np.uint64((1 << 22) - 1)] = True
-        self.steps = np.random.Generator(np.random.PCG64(11)).integers(0, 2, (self.walks, int(self.sizes.max()), 256), np.uint8)
+        self.steps = np.random.Generator(np.random.PCG64(11)).integers(0, 2, (self.walks, int(self.part_sizes.max()), 256), np.uint8)
         self.samples = np.random.Generator(np.random.PCG64(12)).random((self.walks, _SAMPLES * _SAMPLE_SIZE))
-        self.walked = [walk(self.data, self.starts, int(self.sizes.max()), s) for s in self.steps]
-
-    def windows(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and starts of the windows that intact pieces suggest."""
+        self.own = np.zeros((self.walks, len(pieces), _SAMPLES * _SAMPLE_SIZE), np.uint8)
+        for number in range(self.walks):
+            for some in self._by_size(np.arange(len(pieces))):
+                self.own[number, some] = self._sampled(number, data, some, starts[some])
+
+    def _by_size(self, parts: np.ndarray) -> list[np.ndarray]:
+        """Places in ``parts``, those of similar size together and few enough for one walk."""
+        order = np.argsort(self.part_sizes[parts], kind="stable")
+        return np.array_split(order, -(-len(order) // _WINDOWS_AT_ONCE)) if len(order) else []
+
+    def _sampled(self, number: int, data: np.ndarray, part: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The sampled coordinates of one walk over windows as long as their parts."""
+        size = self.part_sizes[part]
+        seen = walk(data, start, int(size.max()), self.steps[number])
+        return seen[(self.samples[number] * size[:, None]).astype(np.int64), np.arange(len(part))[:, None]]
+
+    def windows(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts and starts of the windows that intact pieces suggest, in texts
+        long enough for the whole item."""
         name = SubstringHashes(data).windows(self.piece)
         found = np.flatnonzero(self.seen[name & np.uint64((1 << 22) - 1)])
         first = np.searchsorted(self.names, name[found], "left")
         count = np.searchsorted(self.names, name[found], "right") - first
         which = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         start = np.repeat(found, count) - self.offset[which]
-        both = np.unique(self.item[which] * (1 << 40) + start + (1 << 20))  # starts may lie before the first text
-        return both >> 40, (both & ((1 << 40) - 1)) - (1 << 20)
-
-    def candidates(self, data: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Which windows agree with their items in a sample of some walk."""
-        hit = np.zeros(len(item), bool)
-        for steps, samples, own in zip(self.steps, self.samples, self.walked):
+        both = np.unique(self.part[which] * (1 << 40) + start + (1 << 20))  # starts may lie before the first text
+        part, start = both >> 40, (both & ((1 << 40) - 1)) - (1 << 20)
+        item, doc = self.owner[part], self.text_of(part, start, at)
+        able = at[doc + 1] - at[doc] >= self.sizes[item] - self.limits[item]
+        return part[able], start[able]
+
+    def text_of(self, part: np.ndarray, start: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The text that holds the middle of each window."""
+        return np.searchsorted(at, np.clip(start + self.part_sizes[part] // 2, 0, at[-1] - 1), "right") - 1
+
+    def candidates(self, data: np.ndarray, part: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which windows agree with their parts in a sample of some walk."""
+        hit = np.zeros(len(part), bool)
+        for number in range(self.walks):
             left = np.flatnonzero(~hit)
-            left = left[np.argsort(self.sizes[item[left]], kind="stable")]
-            for some in np.array_split(left, -(-len(left) // _WINDOWS_AT_ONCE)) if len(left) else []:
-                size = self.sizes[item[some]]
-                seen = walk(data, start[some], int(size.max()), steps)
-                at = (samples * size[:, None]).astype(np.int64)
-                same = seen[at, np.arange(len(some))[:, None]] == own[at, item[some][:, None]]
+            for some in self._by_size(part[left]):
+                some = left[some]
+                same = self._sampled(number, data, part[some], start[some]) == self.own[number, part[some]]
                 hit[some] = same.reshape(len(some), _SAMPLES, _SAMPLE_SIZE).all(axis=2).any(axis=1)
         return hit
 
@@ -220,7 +250,8 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS,
     are found without edits only, and repeated rows are found each.
     """
     benchmark = stored(benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text"), "items")
-    passes = max(1, -(-benchmark.count() // ITEMS_A_PASS))
+    count, held = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-count // ITEMS_A_PASS), -(-held // BYTES_A_PASS))
     out = None
     for number in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()  # one pass's items
@@ -239,9 +270,9 @@ def _finder(items: Items):
                 data, at, first, last = plain(raw, raw_at)
                 found = _exact(items, raw, data, at, first, last)
                 if len(items.sizes) and len(data) >= items.piece:
-                    item, start = items.windows(data)
-                    hit = items.candidates(data, item, start)
-                    found += _verified(items, item[hit], start[hit], data, at)
+                    part, start = items.windows(data, at)
+                    hit = items.candidates(data, part, start)
+                    found += _verified(items, part[hit], start[hit], data, at)
                 doc = [f[0] for f in found]
                 spans = [(first[a] - raw_at[d], last[b - 1] - raw_at[d]) for d, _, a, b, _ in found]
                 yield pa.RecordBatch.from_arrays(
@@ -284,12 +315,11 @@ def _exact(items: Items, raw: np.ndarray, data: np.ndarray, at: np.ndarray, firs
     return list(best.values())
 
 
-def _verified(items: Items, item: np.ndarray, start: np.ndarray, data: np.ndarray, at: np.ndarray) -> list[tuple]:
+def _verified(items: Items, part: np.ndarray, start: np.ndarray, data: np.ndarray, at: np.ndarray) -> list[tuple]:
     """The nearest stretch for each text and item that are close enough: text,
     item, start, end, distance."""
     best: dict[tuple[int, int], tuple] = {}
-    middle = np.clip(start + items.sizes[item] // 2, 0, len(data) - 1)
-    docs = np.searchsorted(at, middle, "right") - 1
+    docs, item, start = items.text_of(part, start, at), items.owner[part], start - items.shift[part]
     reach = -1, -1, -1
     for d, i, s in sorted(zip(docs.tolist(), item.tolist(), start.tolist())):
         slack, size = int(items.limits[i]), int(items.sizes[i])
@@ -298,6 +328,11 @@ def _verified(items: Items, item: np.ndarray, start: np.ndarray, data: np.ndarra
         low, high = max(int(at[d]), s - slack), min(int(at[d + 1]), s + size + 3 * slack)
         reach = d, i, s + slack
         text = bytes(data[low:high])
+        intact = text.find(items.strings[i])
+        if intact >= 0:
+            if (d, i) not in best or best[d, i][4]:
+                best[d, i] = d, i, low + intact, low + intact + size, 0
+            continue
         distance, end = nearest(items.strings[i], text)
         if distance <= slack and ((d, i) not in best or distance < best[d, i][4]):
             length = nearest(items.strings[i][::-1], text[:end][::-1])[1]
