@@ -26,6 +26,7 @@ from faresight.llm._bytes import flat, slices
 SAMPLE_DOCUMENTS = 2_000
 UNDETERMINED = "und"
 
+_SLOTS = 64
 _BUCKETS = 1 << 15
 _ROUNDS = 6
 _SMOOTHING = 0.1
@@ -74,8 +75,12 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lang
     are read, whole; trigrams are counted on the cluster.
     """
     labelled = in_small_batches(labelled).where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
+    chosen = labelled.select("doc_id", "lang").distinct().withColumn("slot", F.pmod(F.hash("doc_id"), F.lit(_SLOTS)))
+    # First within slots, so that no task ranks all documents of a common language.
+    for group in ["lang", "slot"], ["lang"]:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
+    chosen = chosen.drop("slot")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
