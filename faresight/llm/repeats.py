@@ -16,8 +16,8 @@ soon as its rank is unique:
    one covered cell for each content that they could match.
 
 Ranks are 64-bit hashes, so Spark groups them instead of sorting every
-position of the corpus, and a rank held by a third of all rows is counted
-before the shuffle.
+position of the corpus.  A rank held by a third of all rows is counted before
+the shuffle, and its rows are dealt over many tasks when they are looked up.
 """
 
 from __future__ import annotations
@@ -36,6 +36,11 @@ MIN_BYTES = 400
 _ANCHOR_BYTES = 32
 _CELL = 64
 
+# A rank on more than one in so many of the repeated rows is split over tasks.
+# No more than that many ranks can be that common, so all executors can know them.
+_COMMON = 50_000
+_LEAST_COMMON = 1_000
+
 _CELLS = "key long, first int, last int, shared long, whole long"
 
 
@@ -51,11 +56,8 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     keyed = in_small_batches(docs).select(row_key("doc_id", "text").alias("key"), "text")
     cells = keyed.mapInArrow(lambda batches: _cells(batches, min_bytes), _CELLS)
-    shared = _repeated(cells, "shared")
-    hits = stored(cells.join(shared, "shared", "left_semi"), "repeat-cells")
-    whole = _repeated(hits, "whole").withColumn("covered", F.lit(True))
-    judged = stored(hits.join(whole, "whole", "left")
-                    .withColumn("covered", F.coalesce("covered", F.lit(False))), "repeat-judged")
+    hits = stored(_looked_up(cells, _repeated(cells, "shared"), "shared").where("found").drop("found"), "repeat-cells")
+    judged = stored(_looked_up(hits, _repeated(hits, "whole"), "whole").withColumnRenamed("found", "covered"), "repeat-judged")
 
     edges = judged.where("not covered")
     # Their windows may repeat inside covered cells too, of which one for each content will do.
@@ -66,7 +68,7 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     windows = stored(keyed.join(sized(edges), "key")
                      .mapInArrow(lambda batches: _windows(batches, min_bytes), "key long, first int, name long"),
                      "repeat-windows")
-    repeated = windows.join(_repeated(windows, "name"), "name", "left_semi")
+    repeated = _looked_up(windows, _repeated(windows, "name"), "name").where("found")
 
     spans = stored(judged.where("covered").select("key", "first", "last")
                    .unionByName(repeated.select("key", "first", F.col("first").alias("last")))
@@ -85,8 +87,24 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    """The values of ``name`` on two rows or more, counted before the shuffle."""
-    return rows.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").select(name)
+    """The values of ``name`` on two rows or more with their counts, taken
+    before the shuffle."""
+    return stored(rows.groupBy(name).agg(F.count("*").alias("n")).where("n > 1"), "repeat-ranks")
+
+
+def _looked_up(rows: DataFrame, repeated: DataFrame, name: str) -> DataFrame:
+    """Add to ``rows`` whether their ``name`` is ``found`` among the repeated ones.
+
+    The rows of a very common name are split into parts that each meet a copy
+    of it, so no task gets more of them than of the names that are just not common.
+    """
+    limit = max(_LEAST_COMMON, (repeated.agg(F.sum("n")).first()[0] or 0) // _COMMON)
+    parts = F.ceil(F.col("n") / limit).cast("int")
+    common = F.broadcast(repeated.where(F.col("n") > limit).select(name, parts.alias("parts")))
+    copies = repeated.select(name, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(True).alias("found"))
+    part = F.coalesce(F.pmod(F.xxhash64("key", "first"), "parts"), F.lit(0)).cast("int")
+    return (rows.join(common, name, "left").withColumn("part", part).join(copies, [name, "part"], "left")
+            .withColumn("found", F.coalesce("found", F.lit(False))).drop("part", "parts"))
 
 
 def _kept(data, starts, ends):
