@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from faresight.llm.archive import read_payloads, read_records, record_digests, write_archive
-from faresight.llm.urls import GlobAutomaton, Rule, judge_urls
+from faresight.llm.urls import DEFAULT_RULES, GlobAutomaton, Rule, judge_urls
 from faresight.llm._bytes import flat
 
 PAGES = [(3, "http://a.b/x", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", ""), (None, "v", "z"),
@@ -68,6 +70,25 @@ def test_url_rules(spark):
     assert [r.page_id for r in wild] == [5]
 
 
+def test_url_rules_like_plain_matching(spark):
+    rng = random.Random(31)
+    rules = [(r.site.partition("/")[0], "/" + r.site.partition("/")[2], r) for r in DEFAULT_RULES]
+    urls = ["://".join([rng.choice(["http", "s"]), ".".join(rng.choices(["a", "example", "net", "com", "ORG", "org"], k=rng.randint(1, 4)))])
+            + rng.choice(["", "/", "/en/", "/de/x", "/fr/", "/fr", "/en"]) + rng.choice(["", "?q=/fr/", "#/de/"]) for _ in range(600)]
+
+    def plain(url):
+        site = re.split("[?#]", url.split("://", 1)[1])[0]
+        host, slash, path = site.partition("/")
+        host, path = host.lower(), slash + path
+        fits = [r for h, p, r in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        best = max(fits, key=lambda r: len(r.site), default=None)
+        return host, path, best and best.site, best.verdict if best else "allow"
+
+    rows = judge_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string")).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {k: plain(u) for k, u in enumerate(urls)}
+    assert len({r.rule for r in rows}) == len(rules) + 1
+
+
 def test_automaton_spans_words():
     patterns = ["a" * 70 + "b", "x*y", "q"]
     found = GlobAutomaton(patterns).matches(*flat_of(["a" * 70 + "b", "xaay", "x/y", "q", "", "a" * 69 + "b"]))
