@@ -26,7 +26,7 @@ from faresight.llm._bytes import flat, slices
 SAMPLE_DOCUMENTS = 2_000
 UNDETERMINED = "und"
 
-_SLOTS = 64
+_SLOT_BITS = 10
 _BUCKETS = 1 << 15
 _ROUNDS = 6
 _SMOOTHING = 0.1
@@ -75,8 +75,13 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lang
     are read, whole; trigrams are counted on the cluster.
     """
     labelled = in_small_batches(labelled).where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    chosen = labelled.select("doc_id", "lang").distinct().withColumn("slot", F.pmod(F.hash("doc_id"), F.lit(_SLOTS)))
-    # First within slots, so that no task ranks all documents of a common language.
+    # Slots are ranges of hashes.  Those after the first ``sample`` documents of a
+    # language hold none of its sample, so no task ranks all documents of a common one.
+    chosen = labelled.select("doc_id", "lang").distinct().withColumn("slot", F.shiftright(F.xxhash64("doc_id"), 64 - _SLOT_BITS))
+    earlier = Window.partitionBy("lang").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (chosen.groupBy("lang", "slot").agg(F.count("*").alias("n"))
+             .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(F.col("before") < sample))
+    chosen = chosen.join(F.broadcast(slots.select("lang", "slot")), ["lang", "slot"])
     for group in ["lang", "slot"], ["lang"]:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
         chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")

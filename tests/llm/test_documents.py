@@ -221,3 +221,30 @@ def test_shared_passages_of_fifty_short_words_go(spark):
     kept = {r.doc_id: r.text for r in without_repeats(_docs(spark, texts)).collect()}
     assert kept[3] == texts[3]
     assert all(passage[:40] not in kept[k] and passage[-40:] not in kept[k] and kept[k].startswith(texts[k][:60]) for k in range(3))
+
+
+def test_languages_are_learned_from_the_least_hashes(spark):
+    """With more documents than the sample, the model equals one of exactly the sampled ones."""
+    rng = random.Random(12)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl"}
+    rows = [(k, _words(rng, 20, letters[lang]), lang, "x") for k, lang in enumerate(["aa"] * 900 + ["bb"] * 30)]
+    docs = spark.createDataFrame(rows + rows[:1], SCHEMA)
+    order = [r.doc_id for r in docs.selectExpr("doc_id", "xxhash64(doc_id) h").distinct().orderBy("h").collect()]
+    sampled = [k for k in order if k < 900][:50] + list(range(900, 930))
+    twice = [rows[0]] * (0 in sampled)
+    model, wanted = learn_languages(docs, 50), learn_languages(spark.createDataFrame([rows[k] for k in sampled] + twice, SCHEMA))
+    assert model.languages == wanted.languages == ["aa", "bb"] and np.array_equal(model.logs, wanted.logs)
+
+
+def test_mixtures_equal_a_plain_search(spark):
+    """Expectation-maximisation and the penalised choice, against a fine grid of shares."""
+    rng = np.random.default_rng(13)
+    grid = np.array([(a, b, 20 - a - b) for a in range(21) for b in range(21 - a)]) / 20
+    for k in range(30):
+        true = [(1, 0, 0), (0.5, 0.5, 0), (0.4, 0.3, 0.3)][k % 3]
+        wrote = rng.choice(3, 300, p=true)
+        likely = np.full((300, 3), 0.02, np.float32)
+        likely[np.arange(300), wrote] = 1
+        value = np.log(likely @ grid.T + 1e-30).sum(axis=0) - (grid > 0).sum(axis=1) * np.log(301)
+        best, own = grid[value.argmax()], mixtures(likely, np.zeros(300, int), 1)[0]
+        assert ((own > 0) == (best > 0)).all() and np.abs(own - best).max() < 0.06
