@@ -61,8 +61,9 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     edges = judged.where("not covered")
     # Their windows may repeat inside covered cells too, of which one for each content will do.
-    others = (judged.where("covered").join(edges.select("shared").distinct(), "shared", "left_semi")
-              .groupBy("whole").agg(F.min(F.struct("key", "first", "last")).alias("cell")).select("cell.*"))
+    # Equal cells share the same bytes, so they are grouped before they are looked up.
+    others = (judged.where("covered").groupBy("whole").agg(F.min(F.struct("key", "first", "last", "shared")).alias("cell"))
+              .select("cell.*").join(edges.select("shared").distinct(), "shared", "left_semi").select("key", "first", "last"))
     edges = stored(edges.select("key", "first", "last").unionByName(others).groupBy("key")
                    .agg(F.collect_set(F.struct("first", "last")).alias("cells")), "repeat-edges")
     windows = stored(keyed.join(sized(edges), "key")
