@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from faresight.llm.decontaminate import contaminations
 from faresight.llm.language import identify_languages, learn_languages, mixtures
 from faresight.llm.near_duplicates import bands_and_rows, near_duplicate_classes
 from faresight.llm.neighbours import build_index, search
+from faresight.llm.queries import document_languages
 from faresight.llm.repeats import strip_repeats
 from faresight.llm.stages import in_known_languages, one_of_each, without_benchmarks, without_repeats
 
@@ -248,3 +250,14 @@ def test_mixtures_equal_a_plain_search(spark):
         value = np.log(likely @ grid.T + 1e-30).sum(axis=0) - (grid > 0).sum(axis=1) * np.log(301)
         best, own = grid[value.argmax()], mixtures(likely, np.zeros(300, int), 1)[0]
         assert ((own > 0) == (best > 0)).all() and np.abs(own - best).max() < 0.06
+
+
+def test_held_out_documents_teach_nothing(spark, tmp_dir):
+    """A language that only held-out documents are labelled with is never predicted."""
+    rng = random.Random(14)
+    held = {k for k in range(120) if zlib.crc32(str(k).encode()) % 4 == 2}
+    rows = [(k, _words(rng, 40, "opqrstuv" if k in held else "abcdefgh"), "bb" if k in held else "aa", "x") for k in range(120)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_dir}/documents.parquet")
+    found = document_languages(spark, tmp_dir).collect()
+    assert {r.doc_id for r in found if r.held_out} == held and len(found) == 120
+    assert {r.lang_pred for r in found} == {"aa"}
