@@ -5,7 +5,8 @@ A file stream source over the landing pattern tracks which files arrived (its
 offsets live in the checkpoint, so a restart resumes with the files not yet
 committed).  Each micro-batch only asks for the paths of its files, which
 reads no data columns, so files of differing schemas can share one stream.
-For every arrived file ``foreachBatch``:
+A month may come as a folder of many files, so ``foreachBatch`` works on several
+files at a time.  For every arrived file it:
 
 1. reads it on its own and checks its schema (required columns and type
    families);
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,12 @@ _ARRIVAL_SCHEMA = T.StructType([T.StructField("tpep_pickup_datetime", T.Timestam
 # Monthly files may keep their timestamps, so none is too old to be ingested.
 _MAX_FILE_AGE = "36500d"
 
+# Files whose Spark jobs run side by side; each file alone rarely fills a cluster.
+FILES_AT_ONCE = 16
+
+# Files that one micro-batch of the ingest takes; their names pass through the driver.
+FILES_PER_BATCH = 1000
+
 REJECTION_SCHEMA = "source_table string, path string, problems string"
 
 
@@ -95,12 +103,12 @@ def arrived_files(batch: DataFrame) -> list[str]:
 
 
 def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejections: str, checkpoint: str, *,
-                        available_now: bool = True, files_per_trigger: int = 1):
+                        available_now: bool = True, files_per_trigger: int = FILES_PER_BATCH):
     """Start the ingest query over the landing pattern (a folder or glob)."""
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        for path in arrived_files(df):
-            ingest_file(df.sparkSession, path, target, rejections)
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:  # list() raises what a file's job raised
+            list(pool.map(lambda path: ingest_file(df.sparkSession, path, target, rejections), arrived_files(df)))
 
     stream = (spark.readStream.schema(_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", _MAX_FILE_AGE)

@@ -104,3 +104,26 @@ def test_old_equal_and_spaced_file_names_all_arrive(spark, small_dir, tmp_path):
         query.awaitTermination()
         assert query.exception() is None
     assert ingest.read_merged_trips(spark, target).count() == expected
+
+
+def _months_in_parts(spark, source, folder, parts):
+    """Each monthly file as a folder of several files."""
+    for name, path in monthly_sources(source).items():
+        spark.read.parquet(path).repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+
+
+def _batches(checkpoint):
+    return len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()])
+
+
+def test_months_of_many_files_are_ingested_together(spark, small_dir, tmp_dir):
+    landing, merged, checkpoint = (os.path.join(tmp_dir, d) for d in ("landing", "merged", "checkpoint"))
+    _months_in_parts(spark, small_dir, landing, 4)
+    spark.range(3).write.parquet(f"{landing}/yellow_2022_03.parquet")   # no trips, so it is rejected
+    rejected = os.path.join(tmp_dir, "rejected")
+    ingest.start_ingest_stream(spark, f"{landing}/yellow_*.parquet", merged, rejected, checkpoint).awaitTermination()
+    batch_trips = read_trips(spark, monthly_sources(small_dir))
+    assert _batches(checkpoint) == 1
+    assert read_merged_trips(spark, merged).count() == batch_trips.count()
+    assert read_merged_trips(spark, merged).exceptAll(batch_trips).isEmpty()
+    assert {"yellow_2022_03" in r["path"] for r in ingest.rejected_files(spark, rejected).collect()} == {True}
