@@ -15,17 +15,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.config import DEFAULT_PERIOD, PAYMENT_CODE_RANGE, ZONE_COUNT, StudyPeriod, month_of_table, ntz_literal
 from faresight.functions.keys import wall_micros
 from faresight.functions.ratio import ratio_divisor
+from faresight.operators.prepare import tasks_for
 from faresight.sources.trips import SOURCE_COLUMN, TRIP_COLUMN_NAMES
 
 # How far apart the times of a trip that was filed twice may lie.
 REFILED_SECONDS = 120
 
+# Trips are compared within stretches of so many times that distance.
+STRETCH = 30
+
 QUARANTINE_COLUMNS = [SOURCE_COLUMN, "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                       "DOLocationID", "payment_type", "reason"]
 
@@ -117,21 +121,26 @@ def refiled_trips(trips: DataFrame, seconds: int = REFILED_SECONDS) -> DataFrame
     number of other trips that each one matches.
 
     Trips match if vendor and zones agree and both times lie at most ``seconds`` apart.
-    Copies count once.  Trips are first counted by their times, and only these counts
-    are joined, within time buckets and their neighbours; pairs of trips are never made."""
+    Copies count once.  Whole trips are shuffled once, by vendor, zones and stretch of
+    time; those near the end of a stretch also go to the next one.  There, trips are
+    counted by their times, and only these counts are compared; pairs of trips are never made."""
     keys = ["VendorID", "PULocationID", "DOLocationID"]
     times = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
     since, near = F.lit("2000-01-01").cast("date"), seconds * 1_000_000
-    distinct = distinct_rows(trips)
-    cells = (distinct.groupBy(*keys, *times).agg(F.count(F.lit(1)).alias("n"))
-             .select("*", wall_micros(times[0], since).alias("start"), wall_micros(times[1], since).alias("end"))
-             .withColumn("bucket", F.floor(F.col("start") / near)))
-    others = cells.select(*keys, F.col("n").alias("other_n"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
-                          F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"))
-    found = (cells.join(others, [*keys, "bucket"])
-             .where((F.abs(F.col("start") - F.col("other_start")) <= near) & (F.abs(F.col("end") - F.col("other_end")) <= near))
-             .groupBy(*keys, *times).agg((F.sum("other_n") - 1).alias("matches")).where("matches > 0"))
-    return distinct.join(found, [*keys, *times]).select(*TRIP_COLUMN_NAMES, "matches")
+    start, end = (wall_micros(ts, since) for ts in times)
+    stretch = lambda at: F.floor(at / (STRETCH * near))
+    dealt = (trips.select(*TRIP_COLUMN_NAMES).dropna(subset=[*keys, *times])
+             .withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(start - near), stretch(start + near)))))
+             .repartition(tasks_for(trips), *keys, "stretch"))
+    distinct = dealt.dropDuplicates().select("*", start.alias("start"), end.alias("end"))
+    route = Window.partitionBy(*keys, "stretch")
+    alike = Window.partitionBy(*keys, "stretch", "start", "end")
+    counted = distinct.withColumn("n", F.count(F.lit(1)).over(alike)).withColumn("number", F.row_number().over(alike.orderBy("start")))
+    count = F.when(F.col("number") == 1, F.struct("end", "n"))  # one for all trips of equal times
+    around = counted.withColumn("around", F.collect_list(count).over(route.orderBy("start").rangeBetween(-near, near)))
+    matches = F.expr(f"aggregate(around, 0L, (sum, x) -> sum + if(abs(x.end - end) <= {near}, x.n, 0L)) - 1")
+    return (around.where(F.col("stretch") == stretch(F.col("start"))).withColumn("matches", matches)
+            .where("matches > 0").select(*TRIP_COLUMN_NAMES, "matches"))
 
 
 def quality_summary(trips_with_source: DataFrame, sources: Mapping[str, str] | list[str],

@@ -16,6 +16,7 @@ from faresight.jobs import _inputs, planning, serving, streams
 from faresight.operators.activity import zone_cab_waits
 from faresight.operators.fares import expected_fares
 from faresight.operators.prepare import destination_input, tip_input
+from faresight.operators.quality import refiled_trips
 from faresight.plans import daily, monthly, pipeline
 from faresight.plans.pipeline import RunLayout
 from faresight.plans.summaries import keep_summaries, reports_from_summaries
@@ -243,3 +244,25 @@ def test_a_stream_keeps_the_store_current(spark, small_dir):
 def test_jobs_on_the_smallest_folder(spark, small_dir):
     waits = planning.zone_cab_waits(spark, small_dir)
     assert waits.where("dropoffs != from_waiting + left_waiting or pickups != from_waiting + from_elsewhere").count() == 0
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_refiled_trips_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(300):   # within minutes of a full hour, many with equal times
+        start = START + timedelta(hours=rng.randint(0, 3), minutes=rng.randint(-6, 6), seconds=rng.choice([0, 0, 1]))
+        rows.append({"VendorID": rng.randint(1, 2), "PULocationID": 1, "DOLocationID": 2, "tpep_pickup_datetime": start,
+                     "tpep_dropoff_datetime": start + timedelta(minutes=rng.randint(5, 12)), "fare_amount": float(rng.randint(1, 3))})
+    names = list(rows[0])
+    different = sorted({tuple(r[c] for c in names) for r in rows})
+    near = lambda a, b: a[0] == b[0] and all(abs(a[i] - b[i]) <= timedelta(minutes=2) for i in (3, 4))
+    expected = [(*a, n) for a in different if (n := sum(near(a, b) for b in different) - 1)]
+    assert _rows(refiled_trips(trips(spark, *rows)).select(*names, "matches")) == expected
+
+
+def test_whole_trips_are_shuffled_once(spark, small_dir):
+    assert _shuffles(refiled_trips(_inputs.trips(spark, small_dir))) == 1
