@@ -1,6 +1,6 @@
 """Streaming jobs: the monthly files of a folder are consumed as a stream of
-arriving files (in any order, one per micro-batch), first into the merged
-trip table, then by each report stream.  Both run with an ``availableNow``
+arriving files (in any order), first into the merged trip table, then, in a
+few micro-batches, by each report stream.  Both run with an ``availableNow``
 trigger here, so a job processes what has arrived and stops; the returned
 DataFrame is the final state."""
 
@@ -37,7 +37,7 @@ def stream_ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
 def _report_stream(spark: SparkSession, folder: str, job: str, start) -> DataFrame:
     layout = _inputs.run_layout(spark, job)
     _ingest(spark, folder, layout)
-    trips = ingest.merged_trip_stream(spark, layout.merged, files_per_trigger=1)
+    trips = ingest.merged_trip_stream(spark, layout.merged, files_per_trigger=ingest.files_per_step(spark, layout.merged))
     result = start(layout, trips)
     result[0].awaitTermination()
     return result[1].read()

@@ -46,6 +46,10 @@ FILES_AT_ONCE = 16
 # Files that one micro-batch of the ingest takes; their names pass through the driver.
 FILES_PER_BATCH = 1000
 
+# Micro-batches in which a run reads the merged table.  Each one updates the results,
+# at a cost that hardly depends on its rows.
+STEPS_PER_RUN = 3
+
 REJECTION_SCHEMA = "source_table string, path string, problems string"
 
 
@@ -118,6 +122,11 @@ def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejectio
     return writer.start()
 
 
+def files_per_step(spark: SparkSession, target: str, steps: int = STEPS_PER_RUN) -> int:
+    """Files per micro-batch with which the merged table is read in at most ``steps``."""
+    return max(1, -(-len(read_merged_trips(spark, target).inputFiles()) // steps))
+
+
 def rejected_files(spark: SparkSession, rejections: str) -> DataFrame:
     if not path_exists(spark, rejections):
         return spark.createDataFrame([], REJECTION_SCHEMA)
@@ -132,5 +141,5 @@ def merged_trip_stream(spark: SparkSession, target: str, files_per_trigger: int
     return reader.parquet(target).select(*TRIP_SCHEMA.fieldNames())
 
 
-__all__ = ["source_name", "ingest_file", "arrived_files", "start_ingest_stream", "rejected_files",
+__all__ = ["source_name", "ingest_file", "arrived_files", "start_ingest_stream", "files_per_step", "rejected_files",
            "merged_trip_stream", "read_merged_trips", "REJECTION_SCHEMA"]

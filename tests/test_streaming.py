@@ -8,7 +8,9 @@ import os
 import shutil
 import time
 
-from faresight.jobs import _inputs
+import pytest
+
+from faresight.jobs import _inputs, streams
 from faresight.operators import aggregates as agg
 from faresight.operators.prepare import destination_input, tip_input
 from faresight.plans import daily
@@ -127,3 +129,21 @@ def test_months_of_many_files_are_ingested_together(spark, small_dir, tmp_dir):
     assert read_merged_trips(spark, merged).count() == batch_trips.count()
     assert read_merged_trips(spark, merged).exceptAll(batch_trips).isEmpty()
     assert {"yellow_2022_03" in r["path"] for r in ingest.rejected_files(spark, rejected).collect()} == {True}
+
+
+@pytest.mark.parametrize(("job", "checkpoint"), [
+    (streams.stream_daily_top_destinations, "daily"),
+])
+def test_report_streams_read_many_files_in_a_few_steps(spark, small_dir, tmp_dir, job, checkpoint):
+    """Each step updates the results, and their number doesn't grow with the files."""
+    landing = os.path.join(tmp_dir, "landing")
+    _months_in_parts(spark, small_dir, landing, 4)
+    for table in ("taxi_zones", "serving_store"):
+        os.symlink(f"{small_dir}/{table}.parquet", f"{landing}/{table}.parquet")
+    spark.conf.set(_inputs.RUN_DIR, f"{tmp_dir}/runs")
+    try:
+        found = job(spark, landing)
+        assert not found.isEmpty()
+    finally:
+        spark.conf.unset(_inputs.RUN_DIR)
+    assert _batches(f"{tmp_dir}/runs/{job.__name__}/checkpoints/{checkpoint}") == 3
