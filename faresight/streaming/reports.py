@@ -31,6 +31,7 @@ from faresight.plans.summaries import keep_summaries, reports_from_summaries, st
 from faresight.sinks.changes import ChangePublisher
 from faresight.sinks.records import daily_records, hourly_records, monthly_records
 from faresight.sinks.store import VersionedStore, upsert
+from faresight.sources.trips import REQUIRED_NUMERIC_COLUMNS, REQUIRED_TIME_COLUMNS
 from faresight.sources.zones import ZoneLookup, attach_zone_labels
 from faresight.workspace import is_complete, list_subdirs
 
@@ -125,7 +126,8 @@ def start_published_reports(trips: DataFrame, lookup: ZoneLookup, root: str, sna
                    .unionByName(daily_records(reports["daily"])))
         publisher.publish(upsert(snapshot, records))
 
-    return _run(trips, handler, checkpoint, available_now, mode="append")
+    needed = trips.select(*REQUIRED_TIME_COLUMNS, *REQUIRED_NUMERIC_COLUMNS)  # a batch is kept while it is summarised
+    return _run(needed, handler, checkpoint, available_now, mode="append")
 
 
 MONTHLY_SCHEMA = ("year int, month int, trips bigint, avg_ratio_core double, avg_ratio_sql double, "
