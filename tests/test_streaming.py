@@ -136,6 +136,7 @@ def test_months_of_many_files_are_ingested_together(spark, small_dir, tmp_dir):
     (streams.stream_hour_zone_shares, "shares"),
     (streams.stream_hourly_activity, "hourly"),
     (streams.stream_publish_reports, "publish"),
+    (streams.stream_monthly_tip_ratio, "monthly"),
 ])
 def test_report_streams_read_many_files_in_a_few_steps(spark, small_dir, tmp_dir, job, checkpoint):
     """Each step updates the results, and their number doesn't grow with the files."""
