@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faresight.config import DEFAULT_PERIOD, StudyPeriod
 from faresight.functions.keys import day_of, hour_start, wall_micros
-from faresight.operators.prepare import filter_period
+from faresight.operators.prepare import filter_period, tasks_for
 from faresight.operators.revenue import MONEY
 
 # Pickups at most so far apart belong to one spell.
@@ -71,16 +71,19 @@ def zone_cab_waits(trips: DataFrame, period: StudyPeriod = DEFAULT_PERIOD) -> Da
     waits.  The number waiting follows from running sums of drop-offs less pickups and
     their least value so far.  First come, first served means that the cabs taken are
     the day's first ones, so the sum of all waits is that of the pickup times less that
-    of the drop-off times; no cab has to be matched with a passenger."""
+    of the drop-off times; no cab has to be matched with a passenger.
+
+    Days and zones are dealt once, over more tasks the more trips there are."""
     rows = trips.where(F.col(DROPOFF) > F.col(PICKUP))
 
     def side(ts: str, zone: str, cabs: Column, riders: Column) -> DataFrame:
         day = day_of(ts)
-        return (filter_period(rows, ts, period).groupBy(day.alias("day"), F.col(zone).alias("zone_id"), wall_micros(ts, day).alias("at"))
-                .agg(cabs.alias("dropoffs"), riders.alias("pickups")))
+        return filter_period(rows, ts, period).select(day.alias("day"), F.col(zone).alias("zone_id"), wall_micros(ts, day).alias("at"),
+                                                      cabs.alias("dropoffs"), riders.alias("pickups"))
 
-    one, none = F.count(F.lit(1)), F.lit(0).cast("long")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     instants = (side(DROPOFF, "DOLocationID", one, none).unionByName(side(PICKUP, "PULocationID", none, one))
+                .repartition(tasks_for(trips), "day", "zone_id")
                 .groupBy("day", "zone_id", "at").agg(F.sum("dropoffs").alias("dropoffs"), F.sum("pickups").alias("pickups")))
     whole = Window.partitionBy("day", "zone_id")
     order = whole.orderBy("at")

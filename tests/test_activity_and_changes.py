@@ -15,7 +15,7 @@ from faresight.config import StudyPeriod
 from faresight.jobs import _inputs, planning, serving, streams
 from faresight.operators.activity import zone_cab_waits
 from faresight.operators.fares import expected_fares
-from faresight.operators.prepare import destination_input, tip_input
+from faresight.operators.prepare import destination_input, tasks_for, tip_input
 from faresight.operators.quality import refiled_trips
 from faresight.plans import daily, monthly, pipeline
 from faresight.plans.pipeline import RunLayout
@@ -266,3 +266,9 @@ def test_refiled_trips_equal_a_comparison_of_all_pairs(spark):
 
 def test_whole_trips_are_shuffled_once(spark, small_dir):
     assert _shuffles(refiled_trips(_inputs.trips(spark, small_dir))) == 1
+
+
+def test_more_trips_are_dealt_over_more_tasks(spark, small_dir):
+    all_trips = _inputs.trips(spark, small_dir)
+    assert tasks_for(all_trips, per_task=100) == -(-all_trips.count() // 100) > tasks_for(all_trips)
+    assert _shuffles(zone_cab_waits(all_trips)) == 1   # no later step falls back to a fixed number of tasks
