@@ -13,15 +13,16 @@ micro-batch finds its version written and skips it, so with the query's own
 checkpoint a restart neither loses nor double-counts a row.
 
 Shares and top-5 lists depend on a whole hour or day, so those streams
-keep per-key counts or statistics as state and recompute the derived rows
-of just the hours or days a micro-batch touched.
+keep per-key counts or statistics and derive their rows from them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faresight.config import DEFAULT_PERIOD, Profile, StudyPeriod, TOP_DESTINATIONS
 from faresight.operators import aggregates as agg
@@ -61,6 +62,9 @@ class VersionedTable:
             path.getFileSystem(conf).delete(path, True)
         self._written = self._written[-self.keep:]
 
+    def _columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(self.schema)]
+
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:09d}"
 
@@ -77,12 +81,17 @@ class VersionedTable:
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
         """Replace the rows whose ``keys`` occur in ``updates`` as ``version``."""
+        new = updates.select(*self._columns())
+        if not is_complete(self.spark, self._path(version)) and any(v < version for v in self.versions()):
+            kept = self.read(before=version).join(updates.select(*keys), list(keys), "left_anti")
+            new = kept.unionByName(new)
+        return self.replace(new, version)
+
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make ``rows`` the whole table as ``version``, in as few files as their size asks for."""
         path = self._path(version)
         if not is_complete(self.spark, path):
-            base = self.read(before=version)
-            changed = updates.select(*keys).distinct()
-            new = base.join(changed, list(keys), "left_anti").unionByName(updates.select(*base.columns))
-            new.write.mode("overwrite").parquet(path)
+            rows.select(*self._columns()).hint("rebalance").write.mode("overwrite").parquet(path)
             self._written.append(version)
             self._prune()
         return self.spark.read.schema(self.schema).parquet(path)
@@ -167,15 +176,13 @@ SHARE_SCHEMA = "hour timestamp_ntz, PULocationID bigint, share double"
 def start_hour_zone_shares(trips: DataFrame, counts: VersionedTable, shares: VersionedTable, checkpoint: str, *,
                            period: StudyPeriod = DEFAULT_PERIOD, available_now: bool = True):
     """Per pickup hour and zone the share of the hour's trips; a late row
-    changes every share of its hour, so touched hours are recomputed whole."""
+    changes every share of its hour, so shares follow from all current counts,
+    which are bounded by hours and zones."""
     stream = agg.hour_zone_counts(hourly_input(trips, period))
 
     def handler(batch: DataFrame, epoch_id: int) -> None:
         current = counts.upsert(batch, ["hour", "PULocationID"], epoch_id)
-        touched = batch.select("hour").distinct()
-        hours = current.join(touched, "hour", "left_semi")
-        derived = agg.zone_shares(hours).select("hour", "PULocationID", "share")
-        shares.upsert(derived, ["hour"], epoch_id)
+        shares.replace(agg.zone_shares(current), epoch_id)
 
     return _run(stream, handler, checkpoint, available_now)
 

@@ -12,7 +12,7 @@ import pytest
 
 from faresight.jobs import _inputs, streams
 from faresight.operators import aggregates as agg
-from faresight.operators.prepare import destination_input, tip_input
+from faresight.operators.prepare import destination_input, hourly_input, tip_input
 from faresight.plans import daily
 from faresight.sources.trips import monthly_sources, read_merged_trips, read_trips
 from faresight.streaming import ingest
@@ -151,3 +151,24 @@ def test_report_streams_read_many_files_in_a_few_steps(spark, small_dir, tmp_dir
     finally:
         spark.conf.unset(_inputs.RUN_DIR)
     assert _batches(f"{tmp_dir}/runs/{job.__name__}/checkpoints/{checkpoint}") == 3
+
+
+def _merged(spark, source, folder):
+    """The monthly files of ``source`` in a merged table; returns the table and the ingest's query."""
+    merged = f"{folder}/merged"
+    query = ingest.start_ingest_stream(spark, f"{source}/yellow_*.parquet", merged, f"{folder}/rejected", f"{folder}/ck/ingest")
+    query.awaitTermination()
+    return merged, query
+
+
+def test_zone_shares_take_few_jobs_and_files_a_step(spark, small_dir, tmp_dir):
+    merged, _ = _merged(spark, small_dir, tmp_dir)
+    counts = rs.VersionedTable(spark, f"{tmp_dir}/counts", rs.ZONE_COUNT_SCHEMA)
+    shares = rs.VersionedTable(spark, f"{tmp_dir}/shares", rs.SHARE_SCHEMA)
+    trips = ingest.merged_trip_stream(spark, merged, files_per_trigger=1)
+    query = rs.start_hour_zone_shares(trips, counts, shares, f"{tmp_dir}/ck/shares")
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 3 * 8
+    assert len(counts.read().inputFiles()) == len(shares.read().inputFiles()) == 1
+    expected = agg.zone_shares(agg.hour_zone_counts(hourly_input(read_trips(spark, monthly_sources(small_dir)))))
+    _close_rows(_rows(shares.read()), _rows(expected.select("hour", "PULocationID", "share")))
