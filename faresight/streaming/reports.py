@@ -100,9 +100,10 @@ class VersionedTable:
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool, mode: str = "update"):
     def once(batch: DataFrame, epoch_id: int) -> None:
-        """Handlers read a batch several times; it is computed once."""
+        """Handlers read a batch several times, also side by side; it is computed once, before that."""
         batch.persist()
         try:
+            batch.count()
             handler(batch, epoch_id)
         finally:
             batch.unpersist()

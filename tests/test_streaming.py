@@ -172,3 +172,16 @@ def test_zone_shares_take_few_jobs_and_files_a_step(spark, small_dir, tmp_dir):
     assert len(counts.read().inputFiles()) == len(shares.read().inputFiles()) == 1
     expected = agg.zone_shares(agg.hour_zone_counts(hourly_input(read_trips(spark, monthly_sources(small_dir)))))
     _close_rows(_rows(shares.read()), _rows(expected.select("hour", "PULocationID", "share")))
+
+
+def test_a_batch_is_computed_before_it_is_read(spark, small_dir, tmp_dir):
+    """Reads that run side by side would each compute it, on different executors."""
+    merged, _ = _merged(spark, small_dir, tmp_dir)
+    held = []
+
+    def handler(batch, epoch_id):
+        held.extend(i.numCachedPartitions() == i.numPartitions() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    hours = agg.hourly_summary(hourly_input(ingest.merged_trip_stream(spark, merged)))
+    rs._run(hours, handler, f"{tmp_dir}/ck/hourly", available_now=True).awaitTermination()
+    assert held and all(held)
