@@ -3,8 +3,8 @@ the merged trip table exactly once.
 
 A file stream source over the landing pattern tracks which files arrived (its
 offsets live in the checkpoint, so a restart resumes with the files not yet
-committed).  Each micro-batch only asks for the paths of its files, which
-reads no data columns, so files of differing schemas can share one stream.
+committed).  The stream has one row per file, its path, and opens no file, so
+files of differing schemas can share it and its cost doesn't grow with the trips.
 A month may come as a folder of many files, so ``foreachBatch`` works on several
 files at a time.  For every arrived file it:
 
@@ -28,14 +28,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faresight.sources.trips import (SOURCE_COLUMN, TRIP_SCHEMA, check_trip_schema, merged_partition_path,
                                      read_merged_trips, reconcile)
 from faresight.workspace import is_complete, path_exists
 
-# The stream only needs file paths; one nullable column keeps the source valid.
-_ARRIVAL_SCHEMA = T.StructType([T.StructField("tpep_pickup_datetime", T.TimestampNTZType(), True)])
+# What Spark tells of any file; the content isn't read unless it is selected.
+_ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Monthly files may keep their timestamps, so none is too old to be ingested.
 _MAX_FILE_AGE = "36500d"
@@ -114,9 +113,9 @@ def start_ingest_stream(spark: SparkSession, landing: str, target: str, rejectio
         with ThreadPoolExecutor(FILES_AT_ONCE) as pool:  # list() raises what a file's job raised
             list(pool.map(lambda path: ingest_file(df.sparkSession, path, target, rejections), arrived_files(df)))
 
-    stream = (spark.readStream.schema(_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", _MAX_FILE_AGE)
-              .parquet(landing).select(F.col("_metadata.file_path").alias("path")))
+    stream = (spark.readStream.format("binaryFile").schema(_ARRIVAL_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", _MAX_FILE_AGE)
+              .load(landing).select(F.col("_metadata.file_path").alias("path")))
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

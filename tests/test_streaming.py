@@ -185,3 +185,9 @@ def test_a_batch_is_computed_before_it_is_read(spark, small_dir, tmp_dir):
     hours = agg.hourly_summary(hourly_input(ingest.merged_trip_stream(spark, merged)))
     rs._run(hours, handler, f"{tmp_dir}/ck/hourly", available_now=True).awaitTermination()
     assert held and all(held)
+
+
+def test_arrivals_cost_a_row_per_file(spark, small_dir, tmp_dir):
+    """The ingest learns which files arrived without reading their trips."""
+    _, query = _merged(spark, small_dir, tmp_dir)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
